@@ -33,13 +33,21 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RECORD_SCHEMA).parquet(path)
 
 
-def stream_records(spark: SparkSession, path: str, max_files_per_trigger: int | None = None
-                   ) -> DataFrame:
-    """The export folder as a file stream; new files are new records."""
-    reader = spark.readStream.schema(RECORD_SCHEMA)
+def file_stream_reader(spark: SparkSession, path: str, schema,
+                       max_files_per_trigger: int | None = None):
+    """A file stream reader for a folder, or for a single file (its folder as base path)."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(path)
+    if path.rstrip("/").endswith(".parquet"):
+        reader = reader.option("basePath", path.rstrip("/").rsplit("/", 1)[0])
+    return reader
+
+
+def stream_records(spark: SparkSession, path: str, max_files_per_trigger: int | None = None
+                   ) -> DataFrame:
+    """The export (a folder, or one file) as a file stream; new files are new records."""
+    return file_stream_reader(spark, path, RECORD_SCHEMA, max_files_per_trigger).parquet(path)
 
 
 def _partition_bounds(records: DataFrame) -> DataFrame:

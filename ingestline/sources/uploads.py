@@ -52,7 +52,6 @@ def stream_upload_files(spark: SparkSession, folder: str,
 def stream_upload_lines(spark: SparkSession, path: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of an already line-split upload table (Parquet with ``LINE_SCHEMA``)."""
-    reader = spark.readStream.schema(LINE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(path)
+    from ingestline.sources.topic_table import file_stream_reader
+
+    return file_stream_reader(spark, path, LINE_SCHEMA, max_files_per_trigger).parquet(path)
