@@ -1,89 +1,221 @@
 """Streaming jobs over a folder of tables, each returning its output read back.
 
-The table files are read with Spark's file stream source, which stands in for
-the Kafka topic (and for the device upload folder): every record is read once
-and a restart continues from the checkpoint.  Each call runs in a new folder
-under the session's shared checkpoint folder, with an ``availableNow`` trigger
-so it ends when the input is consumed.
+A stored table stands in for the live source: it is written once as a segment
+log (``ingestline.sources.replay``) in a new folder under the session's shared
+checkpoint folder, and replayed as a stream.  The topic is replayed with the
+job's default intake cap (at most 1000 records per micro-batch, split across
+partitions as Kafka does); the window aggregate reads one arrival minute per
+micro-batch, so its watermark advances the way a stream that polls once a
+minute would see it.  Each source-reading query runs until its source has
+nothing new, then stops; queries fed by the landing table run with an
+``availableNow`` trigger.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ingestline.plans.tables import QUERY_PROGRESS, TOPIC_RECORDS, UPLOAD_LINES, table_path
+from ingestline.plans.tables import QUERY_PROGRESS, TOPIC_RECORDS, UPLOAD_LINES, load
 from ingestline.plans.workspace import run_folder
 from ingestline.settings import AGGREGATE_SCHEMA, DEFAULT_CONTRACT, EVENT_SCHEMA, EventContract
-from ingestline.sources.topic_table import file_stream_reader, stream_records
-from ingestline.sources.uploads import stream_upload_lines
-from ingestline.streaming.job import JobFolders, await_all, run_ingest_job
+from ingestline.sources.replay import (
+    arrival_minute_segments,
+    offset_cap_segments,
+    stream_segment_log,
+    write_segment_log,
+)
+from ingestline.sources.topic_table import RECORD_SCHEMA, subscribe
+from ingestline.sources.uploads import LINE_SCHEMA
+from ingestline.streaming.batches import start_batch_audit
+from ingestline.streaming.job import (
+    JobFolders,
+    drain,
+    run_ingest_job,
+    start_aggregate_from_records,
+)
 from ingestline.streaming.lag_monitor import lag_alert_stream
 from ingestline.streaming.sinks import start_file_sink
 
-AVAILABLE_NOW = {"availableNow": True}
+INTAKE_CAP = 1000
+AS_FAST_AS_POSSIBLE = {"processingTime": "0 seconds"}
+TOPIC_KEYS = ("partition", "offset")
+UPLOAD_KEYS = ("file_path", "line_no")
 
 
-def topic_stream(spark: SparkSession, folder: str, topic: str = "events",
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    recs = stream_records(spark, table_path(folder, TOPIC_RECORDS), max_files_per_trigger)
-    return recs.filter(F.col("topic") == F.lit(topic))
+@dataclass(frozen=True)
+class Replay:
+    """A segment log and the folder of the run that replays it."""
 
+    spark: SparkSession
+    log: str
+    root: str
+    schema: object
 
-def run_topic_job(spark: SparkSession, folder: str, contract: EventContract = DEFAULT_CONTRACT,
-                  root: str | None = None) -> JobFolders:
-    """Run the four-output ingest job over the topic; returns its folders."""
-    folders = JobFolders(root or run_folder(spark, "ingest"))
-    run_ingest_job(topic_stream(spark, folder), folders.root, ("partition", "offset"), contract,
-                   trigger=AVAILABLE_NOW)
-    return folders
+    def stream(self, reader: str, segments_per_trigger: int = 1) -> DataFrame:
+        """A stream of the log for one query; ``reader`` names its position file."""
+        return stream_segment_log(self.spark, self.log, self.schema,
+                                  f"{self.root}/positions/{reader}.json", segments_per_trigger)
+
+
+def _topic(spark: SparkSession, folder: str, topic: str) -> DataFrame:
+    return subscribe(load(spark, folder, TOPIC_RECORDS), topic)
+
+
+def capped_topic_replay(spark: SparkSession, folder: str, root: str, topic: str = "events",
+                        cap: int = INTAKE_CAP) -> Replay:
+    log = f"{root}/logs/topic-cap-{cap}"
+    write_segment_log(offset_cap_segments(_topic(spark, folder, topic), cap), log)
+    return Replay(spark, log, root, RECORD_SCHEMA)
+
+
+def minute_topic_replay(spark: SparkSession, folder: str, root: str, topic: str = "events"
+                        ) -> Replay:
+    log = f"{root}/logs/topic-by-minute"
+    write_segment_log(_topic(spark, folder, topic), log, arrival_minute_segments("timestamp"))
+    return Replay(spark, log, root, RECORD_SCHEMA)
 
 
 def read_output(spark: SparkSession, folders: JobFolders, name: str) -> DataFrame:
+    """An output folder read back with its declared schema."""
     schema = AGGREGATE_SCHEMA if name == "aggregated" else EVENT_SCHEMA
     return spark.read.schema(schema).json(folders.output(name))
 
 
+# -- the topic job ----------------------------------------------------------------------------
+
+def run_topic_job(spark: SparkSession, folder: str, contract: EventContract = DEFAULT_CONTRACT,
+                  outputs: tuple[str, ...] = ("raw", "invalid", "dead_letter", "aggregated"),
+                  cap: int = INTAKE_CAP) -> JobFolders:
+    """Run the ingest job over the topic until it is caught up; returns its folders."""
+    root = run_folder(spark, "ingest")
+    records = capped_topic_replay(spark, folder, root, cap=cap).stream("landing")
+    by_minute = None
+    if "aggregated" in outputs:
+        by_minute = minute_topic_replay(spark, folder, root).stream("aggregated")
+    run_ingest_job(records, root, TOPIC_KEYS, contract, trigger=AS_FAST_AS_POSSIBLE,
+                   outputs=outputs, aggregate_records=by_minute, until_caught_up=True)
+    return JobFolders(root)
+
+
 def ingest_route_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole streaming job; returns each record's route from the landing table."""
+    """The whole streaming job (four outputs); returns each record's route as landed."""
     folders = run_topic_job(spark, folder)
     return spark.read.parquet(folders.landing).select("partition", "offset", "route")
 
 
 def stream_route_counts(spark: SparkSession, folder: str) -> DataFrame:
-    folders = run_topic_job(spark, folder)
+    """Records per route, as the streaming job routed the topic."""
+    folders = run_topic_job(spark, folder, outputs=())
     return spark.read.parquet(folders.landing).groupBy("route").agg(
         F.count(F.lit(1)).alias("records"))
 
 
 def sink_raw(spark: SparkSession, folder: str) -> DataFrame:
-    return read_output(spark, run_topic_job(spark, folder), "raw")
+    return read_output(spark, run_topic_job(spark, folder, outputs=("raw",)), "raw")
 
 
 def sink_invalid(spark: SparkSession, folder: str) -> DataFrame:
-    return read_output(spark, run_topic_job(spark, folder), "invalid")
+    return read_output(spark, run_topic_job(spark, folder, outputs=("invalid",)), "invalid")
 
 
 def sink_dead_letter(spark: SparkSession, folder: str) -> DataFrame:
-    return read_output(spark, run_topic_job(spark, folder), "dead_letter")
+    folders = run_topic_job(spark, folder, outputs=("dead_letter",))
+    return read_output(spark, folders, "dead_letter")
+
+
+def sink_aggregated(spark: SparkSession, folder: str) -> DataFrame:
+    """Closed windows of the streaming aggregate fed one arrival minute per micro-batch."""
+    folders = run_topic_job(spark, folder, outputs=("aggregated",))
+    return read_output(spark, folders, "aggregated")
+
+
+# -- intake cap -------------------------------------------------------------------------------
+
+def stream_rate_limited(spark: SparkSession, folder: str, cap: int = INTAKE_CAP) -> DataFrame:
+    """Every record of the topic with the micro-batch that read it, under an intake cap."""
+    root = run_folder(spark, "rate-limited")
+    stream = capped_topic_replay(spark, folder, root, cap=cap).stream("audit")
+    audit = f"{root}/batches"
+    q = start_batch_audit(stream, ["partition", "offset"], audit, f"{root}/checkpoints/audit",
+                          AS_FAST_AS_POSSIBLE)
+    drain([q])
+    return spark.read.parquet(audit).select("partition", "offset", "batch_id")
+
+
+def stream_windowed_metrics_rate_limited(spark: SparkSession, folder: str,
+                                         cap: int = INTAKE_CAP,
+                                         contract: EventContract = DEFAULT_CONTRACT
+                                         ) -> DataFrame:
+    """The streaming aggregate over the topic read with the intake cap."""
+    root = run_folder(spark, "aggregate-capped")
+    folders = JobFolders(root)
+    stream = capped_topic_replay(spark, folder, root, cap=cap).stream("aggregated")
+    drain([start_aggregate_from_records(stream, folders, TOPIC_KEYS, contract,
+                                        trigger=AS_FAST_AS_POSSIBLE)])
+    return read_output(spark, folders, "aggregated")
+
+
+def aggregate_state_recovery(spark: SparkSession, folder: str,
+                             contract: EventContract = DEFAULT_CONTRACT) -> DataFrame:
+    """Stop the streaming aggregate midway through the topic, restart it, read its output.
+
+    The first run sees the arrivals before the midpoint of the arrival range
+    and stops with windows still open in its state.  The rest of the topic is
+    then appended to the log and the same query restarts from its checkpoint:
+    the open windows come back from the state store and are completed, so the
+    output equals that of one uninterrupted run.
+    """
+    root = run_folder(spark, "aggregate-recovery")
+    folders = JobFolders(root)
+    log = f"{root}/logs/topic-by-minute"
+    records = _topic(spark, folder, "events")
+    span = records.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
+    middle = span["lo"] + (span["hi"] - span["lo"]) / 2
+    minute = arrival_minute_segments("timestamp")
+    before = F.col("timestamp") < F.lit(middle)
+    write_segment_log(records.filter(before), log, minute)
+    replay = Replay(spark, log, root, RECORD_SCHEMA)
+    drain([start_aggregate_from_records(replay.stream("aggregated"), folders, TOPIC_KEYS,
+                                        contract, trigger=AS_FAST_AS_POSSIBLE)])
+    write_segment_log(records.filter(~before), log, minute, mode="append")
+    drain([start_aggregate_from_records(replay.stream("aggregated"), folders, TOPIC_KEYS,
+                                        contract, trigger=AS_FAST_AS_POSSIBLE)])
+    return read_output(spark, folders, "aggregated")
+
+
+# -- uploads ----------------------------------------------------------------------------------
+
+def upload_ingest(spark: SparkSession, folder: str, minutes_per_trigger: int = 1,
+                  contract: EventContract = DEFAULT_CONTRACT) -> DataFrame:
+    """The same job over uploaded lines, replayed by landing minute of their files.
 
+    The ingest time of a line is its file's landing time, so every line of a
+    file lands in the same micro-batch.
+    """
+    root = run_folder(spark, "uploads")
+    log = f"{root}/logs/uploads-by-minute"
+    write_segment_log(load(spark, folder, UPLOAD_LINES), log, arrival_minute_segments("modified_at"))
+    replay = Replay(spark, log, root, LINE_SCHEMA)
+    run_ingest_job(replay.stream("landing", minutes_per_trigger), root, UPLOAD_KEYS, contract,
+                   arrival="modified_at", trigger=AS_FAST_AS_POSSIBLE,
+                   aggregate_records=replay.stream("aggregated", minutes_per_trigger),
+                   until_caught_up=True)
+    return spark.read.parquet(JobFolders(root).landing).select("file_path", "line_no", "route")
 
-def upload_ingest(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
-                  contract: EventContract = DEFAULT_CONTRACT) -> DataFrame:
-    """The same job over uploaded lines; ingest time is the file's landing time."""
-    folders = JobFolders(run_folder(spark, "uploads"))
-    lines = stream_upload_lines(spark, table_path(folder, UPLOAD_LINES), max_files_per_trigger)
-    run_ingest_job(lines, folders.root, ("file_path", "line_no"), contract,
-                   arrival="modified_at", trigger=AVAILABLE_NOW)
-    return spark.read.parquet(folders.landing).select("file_path", "line_no", "route")
 
+# -- progress monitor -------------------------------------------------------------------------
 
 def lag_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Rising-lag alerts computed live over the progress records as a stream."""
-    path = table_path(folder, QUERY_PROGRESS)
-    schema = spark.read.parquet(path).schema
+    """Rising-lag alerts computed live over progress records replayed in batch-id order."""
     root = run_folder(spark, "lag-alerts")
-    alerts = lag_alert_stream(file_stream_reader(spark, path, schema).parquet(path))
-    q = start_file_sink(alerts, f"{root}/alerts", f"{root}/checkpoint", "parquet",
-                        AVAILABLE_NOW, "lag_alerts")
-    await_all([q])
+    log = f"{root}/logs/progress-by-batch"
+    progress = load(spark, folder, QUERY_PROGRESS)
+    write_segment_log(progress, log, F.col("batchId"))
+    replay = Replay(spark, log, root, progress.schema)
+    alerts = lag_alert_stream(replay.stream("alerts"))
+    q = start_file_sink(alerts, f"{root}/alerts", f"{root}/checkpoints/alerts", "parquet",
+                        AS_FAST_AS_POSSIBLE, "lag_alerts")
+    drain([q])
     return spark.read.parquet(f"{root}/alerts")

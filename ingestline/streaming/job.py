@@ -121,35 +121,71 @@ def start_outputs(landed: DataFrame, folders: JobFolders,
     return started
 
 
+def drain(queries: Sequence[StreamingQuery]) -> None:
+    """Block until each query has processed everything its source offers, then stop it."""
+    try:
+        for q in queries:
+            q.processAllAvailable()
+    except Exception:
+        stop_all(queries)
+        raise
+    stop_all(queries)
+
+
 def run_ingest_job(records: DataFrame, root: str, keys: Sequence[str] = ("partition", "offset"),
                    contract: EventContract = DEFAULT_CONTRACT, arrival: str | None = "timestamp",
                    value: str = "value", trigger: Mapping | None = None,
-                   outputs: Sequence[str] = OUTPUTS, wait: bool = True) -> list[StreamingQuery]:
+                   outputs: Sequence[str] = OUTPUTS, wait: bool = True,
+                   aggregate_records: DataFrame | None = None,
+                   until_caught_up: bool = False) -> list[StreamingQuery]:
     """Run (or start) the whole job over a streaming DataFrame of records.
 
     ``records`` needs ``value`` (bytes or text), the arrival column and ``keys``.
-    With ``trigger={"availableNow": True}`` the call returns once everything
-    available has been written; otherwise it starts the queries and, if
-    ``wait``, blocks until one ends, then stops the others.
+
+    The aggregate reads the landing table unless ``aggregate_records`` gives it
+    a stream of its own.  With an arrival column every record is stamped from
+    its own data, so both reads route it the same way, and an aggregate on its
+    own stream keeps that stream's micro-batch boundaries (the watermark, and
+    so which late rows drop, depends on them).
+
+    Bounded runs: with ``trigger={"availableNow": True}`` the call returns once
+    everything available has been written; with ``until_caught_up`` the
+    source-reading queries run until their sources have nothing new, then
+    stop.  Otherwise the queries are started and, if ``wait``, the call blocks
+    until one ends, then stops the others and raises any failure.
     """
     spark = records.sparkSession
     folders = JobFolders(root)
     bounded = bool(trigger) and bool(dict(trigger).get("availableNow"))
-    landing = land_records(records, folders, keys, contract, arrival, value, trigger)
-    if bounded:
-        await_all([landing])
+    own_aggregate = aggregate_records is not None and "aggregated" in outputs
+    fan_names = [o for o in outputs if not (own_aggregate and o == "aggregated")]
+    first: list[StreamingQuery] = [
+        land_records(records, folders, keys, contract, arrival, value, trigger)
+    ]
+    try:
+        if own_aggregate:
+            first.append(start_aggregate_from_records(
+                aggregate_records, folders, keys, contract, arrival, value, trigger))
+    except Exception:
+        stop_all(first)
+        raise
+    if until_caught_up:
+        drain(first)
+    elif bounded:
+        await_all(first)
     schema = (
         prepare_events(records, keys, contract, value=value, arrival=arrival)
         .select(*keys, *EVENT_COLUMNS, "delay_seconds", "route").schema
     )
+    fan_trigger = {"availableNow": True} if until_caught_up else trigger
     try:
         fan_out = start_outputs(landed_stream(spark, folders, schema), folders, contract,
-                                trigger, outputs)
+                                fan_trigger, fan_names)
     except Exception:
-        stop_all([landing])
+        stop_all(first)
         raise
-    queries = [landing, *fan_out]
-    if bounded:
+    queries = [*first, *fan_out]
+    if bounded or until_caught_up:
         await_all(fan_out)
     elif wait:
         try:
@@ -160,3 +196,14 @@ def run_ingest_job(records: DataFrame, root: str, keys: Sequence[str] = ("partit
         finally:
             stop_all(queries)
     return queries
+
+
+def start_aggregate_from_records(records: DataFrame, folders: JobFolders, keys: Sequence[str],
+                                 contract: EventContract = DEFAULT_CONTRACT,
+                                 arrival: str | None = "timestamp", value: str = "value",
+                                 trigger: Mapping | None = None) -> StreamingQuery:
+    """The aggregated output straight from a record stream: parse, route, keep on time."""
+    prepared = prepare_events(records, keys, contract, value=value, arrival=arrival)
+    rows = prepared.filter(F.col("route") == ROUTE_ON_TIME).select(*EVENT_COLUMNS)
+    return start_aggregated_output(rows, folders.output("aggregated"),
+                                   folders.checkpoint("aggregated"), contract, trigger)

@@ -18,6 +18,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ingestline.functions.times import iso_instant
 from ingestline.operators.progress import consumer_lag
+from ingestline.sources.replay import ship_by_value
 
 ALERT_SCHEMA = "query_id string, run_id string, batch_id long, change double, lag double"
 STATE_SCHEMA = "batch_id long, started_us long, ts string, run_id string, lag double"
@@ -61,6 +62,7 @@ def _alerts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 
 def lag_alert_stream(progress: DataFrame) -> DataFrame:
     """Streaming alerts: one row per record whose lag rose since the query's previous one."""
+    ship_by_value(__name__)
     recs = progress.select(
         F.col("id").alias("query_id"),
         F.col("runId").alias("run_id"),
