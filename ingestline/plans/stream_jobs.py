@@ -13,17 +13,15 @@ nothing new, then stops; queries fed by the landing table run with an
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ingestline.plans.tables import QUERY_PROGRESS, TOPIC_RECORDS, UPLOAD_LINES, load
 from ingestline.plans.workspace import run_folder
 from ingestline.settings import AGGREGATE_SCHEMA, DEFAULT_CONTRACT, EVENT_SCHEMA, EventContract
 from ingestline.sources.replay import (
+    Replay,
     arrival_minute_segments,
     offset_cap_segments,
-    stream_segment_log,
     write_segment_log,
 )
 from ingestline.sources.topic_table import RECORD_SCHEMA, subscribe
@@ -44,21 +42,6 @@ TOPIC_KEYS = ("partition", "offset")
 UPLOAD_KEYS = ("file_path", "line_no")
 
 
-@dataclass(frozen=True)
-class Replay:
-    """A segment log and the folder of the run that replays it."""
-
-    spark: SparkSession
-    log: str
-    root: str
-    schema: object
-
-    def stream(self, reader: str, segments_per_trigger: int = 1) -> DataFrame:
-        """A stream of the log for one query; ``reader`` names its position file."""
-        return stream_segment_log(self.spark, self.log, self.schema,
-                                  f"{self.root}/positions/{reader}.json", segments_per_trigger)
-
-
 def _topic(spark: SparkSession, folder: str, topic: str) -> DataFrame:
     return subscribe(load(spark, folder, TOPIC_RECORDS), topic)
 

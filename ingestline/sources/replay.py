@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import json
 import sys
+from dataclasses import dataclass
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F, types as T
@@ -225,3 +226,18 @@ def stream_segment_log(spark: SparkSession, path: str, schema: T.StructType,
     return (spark.readStream.format(SOURCE_NAME).schema(schema)
             .option("path", path).option("positionFile", position_file)
             .option("segmentsPerTrigger", str(int(segments_per_trigger))).load())
+
+
+@dataclass(frozen=True)
+class Replay:
+    """A segment log and the folder of the run that replays it."""
+
+    spark: SparkSession
+    log: str
+    root: str
+    schema: object
+
+    def stream(self, reader: str, segments_per_trigger: int = 1) -> DataFrame:
+        """A stream of the log for one query; ``reader`` names its position file."""
+        return stream_segment_log(self.spark, self.log, self.schema,
+                                  f"{self.root}/positions/{reader}.json", segments_per_trigger)
