@@ -19,6 +19,7 @@ from ingestline.plans.tables import QUERY_PROGRESS, TOPIC_RECORDS, UPLOAD_LINES,
 from ingestline.plans.workspace import run_folder
 from ingestline.settings import AGGREGATE_SCHEMA, DEFAULT_CONTRACT, EVENT_SCHEMA, EventContract
 from ingestline.sources.replay import (
+    SEGMENT,
     Replay,
     arrival_minute_segments,
     offset_cap_segments,
@@ -144,7 +145,7 @@ def aggregate_state_recovery(spark: SparkSession, folder: str,
                              contract: EventContract = DEFAULT_CONTRACT) -> DataFrame:
     """Stop the streaming aggregate midway through the topic, restart it, read its output.
 
-    The first run sees the arrivals before the midpoint of the arrival range
+    The first run sees the arrival minutes up to the middle of the arrival range
     and stops with windows still open in its state.  The rest of the topic is
     then appended to the log and the same query restarts from its checkpoint:
     the open windows come back from the state store and are completed, so the
@@ -153,16 +154,18 @@ def aggregate_state_recovery(spark: SparkSession, folder: str,
     root = run_folder(spark, "aggregate-recovery")
     folders = JobFolders(root)
     log = f"{root}/logs/topic-by-minute"
-    records = _topic(spark, folder, "events")
-    span = records.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
-    middle = span["lo"] + (span["hi"] - span["lo"]) / 2
     minute = arrival_minute_segments("timestamp")
-    before = F.col("timestamp") < F.lit(middle)
-    write_segment_log(records.filter(before), log, minute)
+    records = _topic(spark, folder, "events").withColumn(SEGMENT, minute)
+    span = records.agg(F.min(SEGMENT).alias("lo"), F.max(SEGMENT).alias("hi")).first()
+    # Split on a whole arrival minute: a segment that was already read is never
+    # read again, so no minute may be written in two parts.
+    middle = (span["lo"] + span["hi"]) // 2
+    before = F.col(SEGMENT) <= F.lit(middle)
+    write_segment_log(records.filter(before), log)
     replay = Replay(spark, log, root, RECORD_SCHEMA)
     drain([start_aggregate_from_records(replay.stream("aggregated"), folders, TOPIC_KEYS,
                                         contract, trigger=AS_FAST_AS_POSSIBLE)])
-    write_segment_log(records.filter(~before), log, minute, mode="append")
+    write_segment_log(records.filter(~before), log, mode="append")
     drain([start_aggregate_from_records(replay.stream("aggregated"), folders, TOPIC_KEYS,
                                         contract, trigger=AS_FAST_AS_POSSIBLE)])
     return read_output(spark, folders, "aggregated")

@@ -15,8 +15,9 @@ the micro-batch boundaries the caller chose:
 Rows are read on the executors, one task per Parquet file of the planned
 segments, as Arrow batches.  The reader keeps the last segment it planned in a
 small position file next to the query's checkpoint, so a restarted query
-continues after the batches already in its checkpoint: at most one step is
-re-planned, and Spark's offset log decides whether it was already run.
+continues after the batches already in its checkpoint; Spark's offset log
+holds where each batch starts, so a step planned but never run is folded into
+the next batch.
 """
 
 from __future__ import annotations
@@ -160,12 +161,10 @@ class _SegmentLogReader(DataSourceStreamReader):
         if not self.restored:
             self.restored = True
             saved = self._load_position()
-            if saved is not None:
-                # A restart: offer the last planned step again; Spark's offset log
-                # either has it already (no new data) or runs it once.
-                self.last = saved
-                return {SEGMENT: saved}
-            self.last = -1
+            # A restart continues after the last planned step.  If Spark never
+            # logged that step, its next batch starts at its own last logged end
+            # and so covers the unlogged segments too: none is skipped or read twice.
+            self.last = -1 if saved is None else saved
         ahead = [s for s in self._segments() if s > self.last][: self.step]
         if ahead:
             self.last = ahead[-1]
