@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ingestline.operators import parsing, progress, quality, routing, traffic, windows
+from ingestline.operators.generate import synthetic_payloads
 from ingestline.operators.nulls import inject_nulls
 from ingestline.operators.resume import resume_offsets
 from ingestline.plans import watermark_replay
@@ -203,6 +204,17 @@ def stream_resume(spark: SparkSession, folder: str) -> DataFrame:
     return resume_offsets(load(spark, folder, TOPIC_RECORDS), load(spark, folder, OFFSET_COMMITS))
 
 
+def synthetic_events(spark: SparkSession, folder: str, topic: str = TOPIC, seed: int = 0,
+                     null_probability: float = 0.05) -> DataFrame:
+    """A synthetic twin of the topic: one generated payload per record, same keys and arrivals.
+
+    Replaying it through the job measures parse and routing cost on payloads of
+    known make-up, at exactly the topic's volume and arrival pattern.
+    """
+    envelopes = topic_records(spark, folder, topic).select("partition", "offset", "timestamp")
+    return synthetic_payloads(envelopes, KEYS, "timestamp", seed, null_probability)
+
+
 def inject_event_nulls(spark: SparkSession, folder: str, probability: float = 0.05,
                        seed: int = 7) -> DataFrame:
     parsed = parse_events(spark, folder).drop("timestamp", "corrupt_record")
