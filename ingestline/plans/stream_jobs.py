@@ -125,7 +125,9 @@ def stream_rate_limited(spark: SparkSession, folder: str, cap: int = INTAKE_CAP)
     q = start_batch_audit(stream, ["partition", "offset"], audit, f"{root}/checkpoints/audit",
                           AS_FAST_AS_POSSIBLE)
     drain([q])
-    return spark.read.parquet(audit).select("partition", "offset", "batch_id")
+    # The batch id also names each batch's folder; read it back as the long it is.
+    return spark.read.parquet(audit).select("partition", "offset",
+                                            F.col("batch_id").cast("long").alias("batch_id"))
 
 
 def stream_windowed_metrics_rate_limited(spark: SparkSession, folder: str,
