@@ -185,6 +185,19 @@ def stream_watermark_drop(spark: SparkSession, folder: str,
     return watermark_replay.mark_dropped(rows, "arrival_batch", contract).select(*KEYS, "dropped")
 
 
+def watermark_drop_counts(spark: SparkSession, folder: str,
+                          contract: EventContract = DEFAULT_CONTRACT) -> DataFrame:
+    """Per arrival minute (one micro-batch): rows the watermark drops from the aggregate.
+
+    Set against ``numRowsDroppedByWatermark`` in the progress records, or used to
+    pick a lateness setting that drops less.
+    """
+    rows = _arrival_batches(spark, folder, contract)
+    counts = watermark_replay.drops_by_batch(rows, "arrival_batch", contract)
+    return counts.select(F.col("arrival_batch").alias("arrival_minute"), "watermark",
+                         "aggregation_rows", "dropped_rows")
+
+
 def stream_windowed_metrics(spark: SparkSession, folder: str,
                             contract: EventContract = DEFAULT_CONTRACT) -> DataFrame:
     """Windows the stream emits when fed one arrival minute per micro-batch."""

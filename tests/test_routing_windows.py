@@ -112,3 +112,35 @@ def test_future_dated_row_raises_the_watermark(spark):
               for r in watermark_replay.closed_windows(rows, "batch").filter(
                   F.col("window.start") < F.lit("1970-01-01 00:01:00")).collect()}
     assert closed == {(0, 1)}
+
+
+def _drop_counts(spark, rows):
+    got = watermark_replay.drops_by_batch(rows, "batch").collect()
+    epoch = dt.datetime(1970, 1, 1)
+    return {r.batch: (None if r.watermark is None else int((r.watermark - epoch).total_seconds()),
+                      r.aggregation_rows, r.dropped_rows) for r in got}
+
+
+def test_drop_counts_follow_the_micro_batch_trace(spark):
+    batches = [[5, 50], [100], [10], [20, 65], [150], [200], []]
+    assert _drop_counts(spark, _trace_rows(spark, batches)) == {
+        0: (None, 2, 0), 1: (20, 1, 0), 2: (70, 1, 1), 3: (70, 2, 1), 4: (70, 1, 0),
+        5: (120, 1, 0)}
+
+
+def test_drop_counts_equal_a_brute_force_replay(spark):
+    import random
+
+    rng = random.Random(11)
+    # Made-up arrival order: event times wander forward with stragglers and repeats.
+    batches = [[max(0, 40 * b + rng.randint(-120, 60)) for _ in range(rng.randint(0, 6))]
+               for b in range(40)]
+    batches[7] = batches[7] + batches[7]
+    want, mark = {}, None
+    for b, times in enumerate(batches):
+        if not times:
+            continue
+        ends = [(t // 60 + 1) * 60 for t in times]
+        want[b] = (mark, len(times), sum(1 for e in ends if mark is not None and e <= mark))
+        mark = max(mark if mark is not None else -10**9, max(times) - 30)
+    assert _drop_counts(spark, _trace_rows(spark, batches)) == want
