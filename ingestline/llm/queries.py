@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ingestline.llm.benchmark_overlap import find_overlap
 from ingestline.llm.byte_bpe import Tokenizer
 from ingestline.llm.exact_copies import find_exact_copies
+from ingestline.llm.near_copies import find_near_copies
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -32,3 +33,8 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which document stays of each group of identical texts."""
     found = find_exact_copies(_table(spark, folder, "documents").select("doc_id", "text"))
     return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are near copies of each other, and which one of them stays."""
+    return find_near_copies(_table(spark, folder, "documents").select("doc_id", "text"))
