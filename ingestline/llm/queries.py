@@ -8,6 +8,7 @@ from ingestline.llm.benchmark_overlap import find_overlap
 from ingestline.llm.byte_bpe import Tokenizer
 from ingestline.llm.exact_copies import find_exact_copies
 from ingestline.llm.near_copies import find_near_copies
+from ingestline.llm.repeats import remove_repeats
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -38,3 +39,9 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are near copies of each other, and which one of them stays."""
     return find_near_copies(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in passages that repeat, and the digest of the rest."""
+    cut = remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
