@@ -9,6 +9,7 @@ from ingestline.llm.byte_bpe import Tokenizer
 from ingestline.llm.exact_copies import find_exact_copies
 from ingestline.llm.near_copies import find_near_copies
 from ingestline.llm.repeats import remove_repeats
+from ingestline.llm.sharding import assign_shards
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -45,3 +46,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in passages that repeat, and the digest of the rest."""
     cut = remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard and slot of each document: equal row counts, equal texts together."""
+    placed = assign_shards(_table(spark, folder, "documents").select("doc_id", "text"))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
