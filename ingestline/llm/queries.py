@@ -8,8 +8,11 @@ from ingestline.llm.benchmark_overlap import find_overlap
 from ingestline.llm.byte_bpe import Tokenizer
 from ingestline.llm.exact_copies import find_exact_copies
 from ingestline.llm.near_copies import find_near_copies
+from ingestline.llm.page_text import extract_text
 from ingestline.llm.repeats import remove_repeats
 from ingestline.llm.sharding import assign_shards
+from ingestline.llm.warc import read_archives, write_archives
+from ingestline.plans.workspace import run_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -52,3 +55,18 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shard and slot of each document: equal row counts, equal texts together."""
     placed = assign_shards(_table(spark, folder, "documents").select("doc_id", "text"))
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = _table(spark, folder, "pages")
+    return pages.select("page_id", "url", extract_text("html").alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """What the records say of each page, once all pages are archived and read back."""
+    archives = f"{run_folder(spark, 'archives')}/warc"
+    write_archives(_table(spark, folder, "pages"), archives)
+    return read_archives(spark, archives).select(
+        F.substring_index("record_id", ":", -1).cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.substring_index("refers_to", ":", -1).cast("long").alias("refers_to"))
