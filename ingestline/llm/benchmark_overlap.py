@@ -213,3 +213,9 @@ def find_overlap(docs: DataFrame, items: DataFrame, *, item_id: str = "item_id",
 
         out = out.withColumn(clean_text, F.when(F.col("contaminated"), cut(text, "spans")).otherwise(F.col(text)))
     return out
+
+
+def drop_contaminated(docs: DataFrame, items: DataFrame, *, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` that are not contaminated by the test items, with all their columns."""
+    packed = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
+    return find_overlap(packed, items).where("not contaminated").select("row.*")

@@ -71,7 +71,7 @@ def find_exact_copies(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "t
 
 def drop_exact_copies(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay, one for each distinct text, with all their columns."""
-    kept = find_exact_copies(docs, doc_id=doc_id, text=text).where("kept").select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"))
-    marked = docs.withColumn("_digest", text_digest(F.coalesce(F.col(text), F.lit(""))))
-    stay = marked.join(kept, marked[doc_id].eqNullSafe(kept["_id"]) & (marked["_digest"] == kept["_digest"]), "left_semi")
-    return stay.dropDuplicates([doc_id, "_digest"]).drop("_digest")
+    kept = find_exact_copies(docs, doc_id=doc_id, text=text).where("kept").select(F.col("doc_id").alias("kept_id"), "digest")
+    rows = docs.select(F.struct("*").alias("row"), F.col(doc_id).alias("id"), text_digest(F.coalesce(F.col(text), F.lit(""))).alias("digest"))
+    stay = rows.join(kept, rows["id"].eqNullSafe(kept["kept_id"]) & (rows["digest"] == kept["digest"]), "left_semi")
+    return stay.dropDuplicates(["id", "digest"]).select("row.*")

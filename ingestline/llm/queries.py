@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ingestline.llm.benchmark_overlap import find_overlap
 from ingestline.llm.byte_bpe import Tokenizer
 from ingestline.llm.exact_copies import find_exact_copies
+from ingestline.llm.language import identify_language
 from ingestline.llm.near_copies import find_near_copies
 from ingestline.llm.page_text import extract_text
 from ingestline.llm.repeats import remove_repeats
@@ -70,3 +71,18 @@ def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return read_archives(spark, archives).select(
         F.substring_index("record_id", ":", -1).cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.substring_index("refers_to", ":", -1).cast("long").alias("refers_to"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, from its text, the language it declares and its source."""
+    return identify_language(_table(spark, folder, "documents").select("doc_id", "text", "lang", "source"), host=F.col("source"))
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each web page, from its text, its markup, and the suffix and host of its address."""
+    host = F.lower(F.regexp_extract("url", "^[a-zA-Z]+://([^/:?#]+)", 1))
+    pages = _table(spark, folder, "pages").select(
+        "page_id", extract_text("html").alias("text"), F.lower(F.nullif(F.regexp_extract("html", "(?i)<html[^>]*\\blang=[\"']?([a-z]+)", 1), F.lit(""))).alias("lang"),
+        host.alias("host"), F.substring_index(host, ".", -1).alias("suffix"))
+    found = identify_language(pages, doc_id="page_id", host=F.col("host"), suffix=F.col("suffix"))
+    return found.withColumnRenamed("doc_id", "page_id")
