@@ -13,22 +13,27 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ingestline.plans.workspace import run_folder
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on the executors' disks; files are not allocated ahead, as there is one store per partition.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def text_digest(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
-def _with_rocksdb(spark: SparkSession, start):
+def _with_disk_state(spark: SparkSession, start):
     """Start a query whose state lives on disk, whatever the session's own store is."""
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         return start()
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def find_exact_copies(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", digest=text_digest) -> DataFrame:
@@ -51,7 +56,7 @@ def find_exact_copies(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "t
 
     stream = (spark.readStream.schema(digests.schema).parquet(f"{folder}/digests")
               .groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")))
-    query = _with_rocksdb(spark, lambda: stream.writeStream.outputMode("update").foreachBatch(save).trigger(availableNow=True)
+    query = _with_disk_state(spark, lambda: stream.writeStream.outputMode("update").foreachBatch(save).trigger(availableNow=True)
                           .option("checkpointLocation", f"{folder}/state").start())
     query.awaitTermination()
     # Every batch repeats the groups it changed; both values only rise.
