@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -22,7 +23,9 @@ from pyspark.sql import Column, functions as F
 #: The published split pattern of the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
-REMEMBERED = 300_000
+REMEMBERED = 400_000
+ID_BITS = 20
+POSITION_BITS = 36
 _WORD = (1 << 64) - 1
 
 
@@ -71,57 +74,88 @@ class PerfectHash:
         return self.at[slot] if self.keys[slot] == key else -1
 
 
+class _Remembered(dict):
+    """Results of a function; of those beyond ``REMEMBERED``, the ones asked for again stay."""
+
+    def __init__(self, compute):
+        super().__init__()
+        self.compute, self.older = compute, {}
+
+    def __missing__(self, key: str) -> bytes:
+        if len(self) > REMEMBERED:
+            self.older = dict(self)
+            self.clear()
+        value = self[key] = self.older.get(key) or self.compute(key)
+        return value
+
+
 class ByteBpe:
-    """Encoder and decoder over one rank file."""
+    """Encoder and decoder over one rank file, whose ids run from 0 without gaps."""
 
     def __init__(self, ranks: bytes, pattern: str):
         rows = sorted((int(rank), base64.b64decode(token)) for token, rank in map(bytes.split, ranks.splitlines()))
-        self.ids = [rank for rank, _ in rows]
-        self.tokens = dict(rows)
-        self.whole = PerfectHash([token for _, token in rows])
-        by_token = {token: rank for rank, token in rows}
-        self.bytes = [by_token[bytes([b])] for b in range(256)]
-        self.pairs = {(by_token[token[:i]] << 32) | by_token[token[i:]]: rank for rank, token in rows
-                      for i in range(1, len(token)) if token[:i] in by_token and token[i:] in by_token}
-        self.split = regex.compile(pattern).findall
-        self.known: dict[str, bytes] = {}
-
-    def _merge(self, word: bytes) -> list[int]:
-        """Join neighbours by rank, leftmost first among equals, until no pair is a token."""
-        ids, pairs, size = [self.bytes[b] for b in word], self.pairs, len(word)
-        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
-        heap = [(pairs[pair] << 32) | i for i in range(size - 1) if (pair := (ids[i] << 32) | ids[i + 1]) in pairs]
-        heapify(heap)
-        while heap:
-            top = heappop(heap)
-            i, rank = top & 0xFFFFFFFF, top >> 32
-            if ids[i] < 0 or (j := after[i]) >= size or pairs.get((ids[i] << 32) | ids[j]) != rank:
-                continue  # one side has changed since
-            ids[i], ids[j], k = rank, -1, after[j]
-            after[i] = k
-            if k < size:
-                before[k] = i
-                if (found := pairs.get((rank << 32) | ids[k])) is not None:
-                    heappush(heap, (found << 32) | i)
-            if (h := before[i]) >= 0 and (found := pairs.get((ids[h] << 32) | rank)) is not None:
-                heappush(heap, (found << 32) | h)
-        return [i for i in ids if i >= 0]
+        self.tokens = [token for _, token in rows]
+        self.pattern = pattern
+
+    @cached_property
+    def split(self):
+        return regex.compile(self.pattern).findall
+
+    @cached_property
+    def whole(self) -> PerfectHash:
+        return PerfectHash(self.tokens)
+
+    @cached_property
+    def merge(self):
+        """A function from bytes to token ids that joins neighbours by rank until no pair is a token."""
+        ids = {token: i for i, token in enumerate(self.tokens)}
+        single = [ids[bytes([b])] for b in range(256)]
+        # Two neighbours' ids lead to the rank of the pair, shifted to leave room for a position.
+        pairs = {ids[token[:i]] << ID_BITS | ids[token[i:]]: rank << POSITION_BITS for token, rank in ids.items()
+                 for i in range(1, len(token)) if token[:i] in ids and token[i:] in ids}
+        rank_of, room = pairs.get, (1 << POSITION_BITS) - 1
+
+        def merge(word: bytes) -> list[int]:
+            at, size, heap, left = [single[b] for b in word], len(word), [], 0
+            after, before = list(range(1, size + 1)), list(range(-1, size - 1))
+            for i, right in enumerate(at):
+                if i and (rank := rank_of(left | right)) is not None:
+                    heap.append(rank | i - 1)
+                left = right << ID_BITS
+            heapify(heap)
+            while heap:  # the best rank first, and the leftmost of equals
+                top = heappop(heap)
+                i = top & room
+                if at[i] < 0 or (j := after[i]) >= size or rank_of(at[i] << ID_BITS | at[j]) != top - i:
+                    continue  # one side has changed since
+                at[i], at[j] = new, _ = top >> POSITION_BITS, -1
+                after[i] = k = after[j]
+                if k < size:
+                    before[k] = i
+                    if (rank := rank_of(new << ID_BITS | at[k])) is not None:
+                        heappush(heap, rank | i)
+                if (h := before[i]) >= 0 and (rank := rank_of(at[h] << ID_BITS | new)) is not None:
+                    heappush(heap, rank | h)
+            return [i for i in at if i >= 0]
+
+        return merge
+
+    @cached_property
+    def known(self) -> _Remembered:
+        find, merge = self.whole.find, self.merge
+
+        def ids(piece: str) -> bytes:
+            word = piece.encode()
+            return array("I", merge(word) if (found := find(word)) < 0 else [found]).tobytes()
+
+        return _Remembered(ids)
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
-        pieces, known = self.split(text), self.known
-        new = set(pieces).difference(known)
-        if len(known) + len(new) > REMEMBERED:
-            known.clear()
-            new = set(pieces)
-        for piece in new:
-            word = piece.encode()
-            found = self.whole.find(word)
-            known[piece] = np.array([self.ids[found]] if found >= 0 else self._merge(word), "<u4").tobytes()
-        return b"".join(map(known.__getitem__, pieces))
+        return b"".join(map(self.known.__getitem__, self.split(text)))
 
     def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+        return b"".join(map(self.tokens.__getitem__, array("I", ids)))
 
 
 @lru_cache(maxsize=2)
