@@ -69,14 +69,21 @@ def _seed(window: int):
         for _, part in _slices(binary_texts(texts)):
             words, first = hash_words(part, PLAIN)
             at, hashes, _, _ = _anchors(words, first, window)
-            out.append(_lists(pa.array(hashes.view(np.int64)), at, first))
-        return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.int64()))
+            # One row for each anchor of a document, however often a line is repeated there.
+            doc = np.searchsorted(first, at, "right") - 1
+            order = np.lexsort((hashes, doc))
+            doc, hashes = doc[order], hashes[order]
+            new = np.flatnonzero((np.diff(doc, prepend=-1) != 0) | (np.diff(hashes, prepend=np.uint64(0)) != 0))
+            pairs = pa.StructArray.from_arrays(
+                [pa.array(hashes[new].view(np.int64)), pa.array(np.diff(new, append=len(doc)))], names=["anchor", "times"])
+            out.append(pa.ListArray.from_arrays(pa.array(np.searchsorted(doc[new], np.arange(len(part) + 1)), pa.int32()), pairs))
+        return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.struct({"anchor": pa.int64(), "times": pa.int64()})))
 
     return seed
 
 
 def _extend(window: int):
-    def extend(texts: pa.Array, repeated: pa.Array) -> pa.Array:
+    def extend(texts: pa.Array, repeated: pa.Array, _: pa.Array) -> pa.Array:
         """Start and hash of each window whose anchor is among the repeated ones of its document."""
         out, hits = [], repeated.to_pylist()
         for base, part in _slices(binary_texts(texts)):
@@ -128,12 +135,13 @@ def remove_repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
     rows repeat each other.  ``window`` must be at least the eight words of an anchor.
     """
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(doc_id, text).alias("row"))
-    seeds = texts.select("row", F.explode(F.arrow_udf(_seed(window), "array<long>")("text")).alias("anchor"))
-    repeated = seeds.groupBy("anchor").count().where("count > 1").select("anchor")
-    hits = seeds.join(repeated, "anchor").groupBy("row").agg(F.collect_set("anchor").alias("anchors"))
+    seeds = texts.select("row", F.inline(F.arrow_udf(_seed(window), "array<struct<anchor: long, times: long>>")("text")))
+    repeated = seeds.groupBy("anchor").agg(F.sum("times").alias("times")).where("times > 1").select("anchor")
+    hits = seeds.select("row", "anchor").join(repeated, "anchor").groupBy("row").agg(F.collect_set("anchor").alias("anchors"))
 
     extend = F.arrow_udf(_extend(window), "array<struct<start: int, hash: long>>")
-    windows = texts.select("doc_id", "text", "row").join(hits, "row").select("row", F.inline(extend("text", "anchors")))
+    # Given the id too, all joins with the texts read the same columns and so share one shuffle of them.
+    windows = texts.join(hits, "row").select("row", F.inline(extend("text", "anchors", "doc_id")))
     again = windows.groupBy("hash").count().where("count > 1").select("hash")
     covered = windows.join(again, "hash").groupBy("row").agg(F.collect_set("start").alias("starts"))
 
