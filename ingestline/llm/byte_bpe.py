@@ -24,6 +24,7 @@ from pyspark.sql import Column, functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 REMEMBERED = 400_000
+SLICE_ROWS = 500
 ID_BITS = 20
 POSITION_BITS = 36
 _WORD = (1 << 64) - 1
@@ -185,7 +186,8 @@ class Tokenizer:
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             codec = _codec(ranks.value, pattern)
             for texts in batches:
-                yield pa.array([codec.encode(text.as_py() or "") for text in texts], pa.binary())
+                for at in range(0, len(texts), SLICE_ROWS):
+                    yield pa.array([codec.encode(text.as_py() or "") for text in texts[at : at + SLICE_ROWS]], pa.binary())
 
         return encode(text)
 
@@ -197,6 +199,7 @@ class Tokenizer:
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             codec = _codec(ranks.value, pattern)
             for ids in batches:
-                yield pa.array([codec.decode(value.as_py() or b"") for value in ids], pa.binary())
+                for at in range(0, len(ids), SLICE_ROWS):
+                    yield pa.array([codec.decode(value.as_py() or b"") for value in ids[at : at + SLICE_ROWS]], pa.binary())
 
         return decode(ids)
