@@ -33,9 +33,9 @@ def quote_levels(text: str) -> list[tuple[int, str]]:
 
 
 def _passages(runs: list[tuple[int, str]], level: int) -> list[str]:
-    """What may link two messages: each normalised paragraph of a level, and the level with all it quotes."""
+    """What may link two messages: each normalised paragraph of a level, and the level with the one it quotes."""
     own = [part for depth, text in runs if depth == level for part in re.split(r"\n\s*\n", text)]
-    whole = " ".join(f"{depth - level}>{text}" for depth, text in runs if depth >= level and text.strip())
+    whole = " ".join(f"{depth - level}>{text}" for depth, text in runs if depth - level in (0, 1) and text.strip())
     found = {" ".join(part.lower().split()) for part in (*own, whole)}
     return sorted(found - {""})
 
@@ -71,14 +71,15 @@ def build_conversations(messages: DataFrame) -> DataFrame:
     parsed = parsed.withColumns({name: F.transform(name, lambda p: F.xxhash64(p)) for name in ("wrote", "quotes")}).checkpoint()
     when = F.struct("sent_at", "message_id")
     wrote = parsed.select(F.explode("wrote").alias("passage"), when.alias("source")).groupBy("passage").agg(F.min("source").alias("source"), F.count("*").alias("writers"))
-    replies = (parsed.select("message_id", when.alias("reply"), F.explode("quotes").alias("passage")).join(wrote, "passage").where("source < reply")
+    replies = (parsed.select("message_id", "sent_at", F.explode("quotes").alias("passage")).join(wrote, "passage").where("source.sent_at < sent_at")
                .groupBy("message_id").agg(F.min(F.struct("writers", "source")).alias("found")).select("message_id", F.col("found.source.message_id").alias("reply_to")))
     linked = parsed.drop("wrote", "quotes").join(replies, "message_id", "left").checkpoint()
-    # Each pass doubles how far up every message sees.
-    up = linked.select("message_id", F.coalesce("reply_to", "message_id").alias("top"), F.when(F.col("reply_to").isNull(), 0).otherwise(1).alias("depth")).checkpoint()
-    while True:
-        above = up.where("depth > 0").select(F.col("message_id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"))
-        if up.join(above, "top", "left_semi").isEmpty():
-            break
-        up = up.join(above, "top", "left").select("message_id", F.coalesce("next", "top").alias("top"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")).checkpoint()
-    return linked.join(up, "message_id").select(F.col("top").alias("thread_id"), "depth", "sent_at", "message_id", "reply_to", "role", "text")
+    # Each pass doubles how far up the messages see that have not seen their first one yet.
+    seen = linked.where("reply_to is null").select("message_id", F.col("message_id").alias("top"), F.lit(0).alias("depth"))
+    below = linked.where("reply_to is not null").select("message_id", F.col("reply_to").alias("top"), F.lit(1).alias("depth"))
+    while not below.isEmpty():
+        above = seen.union(below).select(F.col("message_id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"))
+        step = below.join(above, "top").select("message_id", F.col("next").alias("top"), (F.col("depth") + F.col("more")).alias("depth"),
+                                               (F.col("more") == 0).alias("done")).checkpoint()
+        seen, below = seen.union(step.where("done").drop("done")), step.where("not done").drop("done")
+    return linked.join(seen, "message_id").select(F.col("top").alias("thread_id"), "depth", "sent_at", "message_id", "reply_to", "role", "text")
