@@ -8,9 +8,9 @@ from pyspark.sql import Column, functions as F
 # "T" or a space, with optional seconds fraction and an optional "Z" or +hh:mm /
 # -hh:mm offset after the time.
 ISO_INSTANT_PATTERN = (
-    r"^\d{4}(-\d{2}(-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})?)?)?)?$"
+    r"^\d{4}(-\d{2}(-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})?)?)?)?\z"
 )
-_OFFSET_PATTERN = r"(Z|[+-]\d{2}:\d{2})$"
+_OFFSET_PATTERN = r"(Z|[+-]\d{2}:\d{2})\z"
 
 
 def _col(c: Column | str) -> Column:

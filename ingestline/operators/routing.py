@@ -7,8 +7,6 @@ them with validation first, so a record that is both invalid and late is only
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ingestline.settings import (
@@ -21,14 +19,18 @@ from ingestline.settings import (
 )
 
 
+def invalid_reasons(contract: EventContract = DEFAULT_CONTRACT) -> dict[str, Column]:
+    """What can make a record invalid: 'corrupt', and each required field by name when it is null."""
+    return {"corrupt": F.col(CORRUPT_COLUMN).isNotNull(), **{c: F.col(c).isNull() for c in contract.required}}
+
+
 def valid_condition(contract: EventContract = DEFAULT_CONTRACT) -> Column:
-    """Every required column is non-null and the record parsed cleanly.
+    """No reason of ``invalid_reasons`` applies.
 
     The predicate is never null, so ``~valid_condition()`` is its exact
     complement.  Empty strings, negative values and unknown names are valid.
     """
-    terms = [F.col(c).isNotNull() for c in contract.required] + [F.col(CORRUPT_COLUMN).isNull()]
-    return reduce(lambda a, b: a & b, terms)
+    return F.coalesce(*(F.when(applies, F.lit(name)) for name, applies in invalid_reasons(contract).items())).isNull()
 
 
 def late_condition(threshold_seconds: int | None = None,
