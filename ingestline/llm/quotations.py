@@ -12,7 +12,7 @@ import re
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from ingestline.plans.workspace import shared_folder
+from ingestline.plans.workspace import run_folder
 
 MARKS = re.compile(r"(?:\s?>)+")
 #: The end of a line that announces a quotation, in the languages mail programs write it.
@@ -65,21 +65,29 @@ def build_conversations(messages: DataFrame) -> DataFrame:
     decides, and of several messages that wrote it the first.  Passages are compared in lower case with single spaces.  Messages
     without a known quotation, a null text among them, start a thread of their own; their ``reply_to`` is null.
     """
-    shared_folder(messages.sparkSession)  # checkpoints need it
+    spark, folder = messages.sparkSession, run_folder(messages.sparkSession, "conversations")
+
+    def written(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(frame.schema).parquet(f"{folder}/{name}")
+
     parsed = messages.select("message_id", "sent_at", "role", F.arrow_udf(_parse, "text string, wrote array<string>, quotes array<string>")("text").alias("parsed")) \
         .select("message_id", "sent_at", "role", "parsed.*")
-    parsed = parsed.withColumns({name: F.transform(name, lambda p: F.xxhash64(p)) for name in ("wrote", "quotes")}).checkpoint()
+    parsed = written(parsed.withColumns({name: F.transform(name, lambda p: F.xxhash64(p)) for name in ("wrote", "quotes")}), "messages")
     when = F.struct("sent_at", "message_id")
     wrote = parsed.select(F.explode("wrote").alias("passage"), when.alias("source")).groupBy("passage").agg(F.min("source").alias("source"), F.count("*").alias("writers"))
     replies = (parsed.select("message_id", "sent_at", F.explode("quotes").alias("passage")).join(wrote, "passage").where("source.sent_at < sent_at")
                .groupBy("message_id").agg(F.min(F.struct("writers", "source")).alias("found")).select("message_id", F.col("found.source.message_id").alias("reply_to")))
-    linked = parsed.drop("wrote", "quotes").join(replies, "message_id", "left").checkpoint()
-    # Each pass doubles how far up the messages see that have not seen their first one yet.
-    seen = linked.where("reply_to is null").select("message_id", F.col("message_id").alias("top"), F.lit(0).alias("depth"))
-    below = linked.where("reply_to is not null").select("message_id", F.col("reply_to").alias("top"), F.lit(1).alias("depth"))
+    replies = written(replies, "replies")
+    # Each pass doubles how far up the replies see that have not seen the start of their thread yet.  A start is no reply itself.
+    below = replies.select("message_id", F.col("reply_to").alias("top"), F.lit(1).alias("depth"), F.lit(False).alias("done"))
+    seen, passes = below.where("done"), 0
     while not below.isEmpty():
-        above = seen.union(below).select(F.col("message_id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"))
-        step = below.join(above, "top").select("message_id", F.col("next").alias("top"), (F.col("depth") + F.col("more")).alias("depth"),
-                                               (F.col("more") == 0).alias("done")).checkpoint()
-        seen, below = seen.union(step.where("done").drop("done")), step.where("not done").drop("done")
-    return linked.join(seen, "message_id").select(F.col("top").alias("thread_id"), "depth", "sent_at", "message_id", "reply_to", "role", "text")
+        above = seen.union(below).select(F.col("message_id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"), F.col("done").alias("last"))
+        step = written(below.join(above, "top", "left").select(
+            "message_id", F.coalesce("next", "top").alias("top"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+            F.coalesce("last", F.lit(True)).alias("done")), f"pass-{passes}")
+        seen, below, passes = seen.union(step.where("done")), step.where("not done"), passes + 1
+    threads = replies.join(seen, "message_id")
+    return parsed.join(threads, "message_id", "left").select(
+        F.coalesce("top", "message_id").alias("thread_id"), F.coalesce("depth", F.lit(0)).alias("depth"), "sent_at", "message_id", "reply_to", "role", "text")
