@@ -198,9 +198,9 @@ def watermark_drop_counts(spark: SparkSession, folder: str,
                          "aggregation_rows", "dropped_rows")
 
 
-def stream_windowed_metrics(spark: SparkSession, folder: str,
+def expected_stream_windows(spark: SparkSession, folder: str,
                             contract: EventContract = DEFAULT_CONTRACT) -> DataFrame:
-    """Windows the stream emits when fed one arrival minute per micro-batch."""
+    """Windows the stream should emit when fed one arrival minute per micro-batch, worked out as a batch."""
     rows = _arrival_batches(spark, folder, contract)
     return watermark_replay.closed_windows(rows, "arrival_batch", contract)
 

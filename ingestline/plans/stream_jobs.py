@@ -1,23 +1,22 @@
 """Streaming jobs over a folder of tables, each returning its output read back.
 
-A stored table stands in for the live source: it is written once as a segment
-log (``ingestline.sources.replay``) in a new folder under the session's shared
-checkpoint folder, and replayed as a stream.  The topic is replayed with the
-job's default intake cap (at most 1000 records per micro-batch, split across
-partitions as Kafka does); the window aggregate reads one arrival minute per
-micro-batch, so its watermark advances the way a stream that polls once a
-minute would see it.  Each source-reading query runs until its source has
-nothing new, then stops; queries fed by the landing table run with an
-``availableNow`` trigger.
+A stored table stands in for the live source.  Spark's file stream reads it,
+without a cap on a micro-batch unless the caller sets one.  Two kinds of stream
+need chosen micro-batches and replay a segment log (``ingestline.sources.replay``):
+those under an intake cap, split across partitions as Kafka does, and the window
+aggregate, which reads one arrival minute per micro-batch, so its watermark
+advances the way a stream that polls once a minute would see it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from ingestline.plans.tables import QUERY_PROGRESS, TOPIC_RECORDS, UPLOAD_LINES, load
+from ingestline.operators.parsing import prepare_events
+from ingestline.plans.tables import QUERY_PROGRESS, TOPIC_RECORDS, UPLOAD_LINES, load, table_path
 from ingestline.plans.workspace import run_folder
-from ingestline.settings import AGGREGATE_SCHEMA, DEFAULT_CONTRACT, EVENT_SCHEMA, EventContract
+from ingestline.settings import AGGREGATE_SCHEMA, DEFAULT_CONTRACT, EVENT_SCHEMA, ROUTE_ON_TIME, EventContract
 from ingestline.sources.replay import (
     SEGMENT,
     Replay,
@@ -25,12 +24,15 @@ from ingestline.sources.replay import (
     offset_cap_segments,
     write_segment_log,
 )
-from ingestline.sources.topic_table import RECORD_SCHEMA, subscribe
-from ingestline.sources.uploads import LINE_SCHEMA
+from ingestline.sources.topic_table import RECORD_SCHEMA, stream_records, subscribe
+from ingestline.sources.uploads import stream_upload_lines
+from ingestline.streaming.aggregate import STATE_PARTITIONS, start_aggregated_output
 from ingestline.streaming.batches import start_batch_audit
 from ingestline.streaming.job import (
+    OUTPUTS,
     JobFolders,
     drain,
+    landed_schema,
     run_ingest_job,
     start_aggregate_from_records,
 )
@@ -54,33 +56,58 @@ def capped_topic_replay(spark: SparkSession, folder: str, root: str, topic: str
     return Replay(spark, log, root, RECORD_SCHEMA)
 
 
-def minute_topic_replay(spark: SparkSession, folder: str, root: str, topic: str = "events"
-                        ) -> Replay:
-    log = f"{root}/logs/topic-by-minute"
-    write_segment_log(_topic(spark, folder, topic), log, arrival_minute_segments("timestamp"))
-    return Replay(spark, log, root, RECORD_SCHEMA)
-
-
 def read_output(spark: SparkSession, folders: JobFolders, name: str) -> DataFrame:
     """An output folder read back with its declared schema."""
     schema = AGGREGATE_SCHEMA if name == "aggregated" else EVENT_SCHEMA
     return spark.read.schema(schema).json(folders.output(name))
 
 
-# -- the topic job ----------------------------------------------------------------------------
+# -- the whole job ----------------------------------------------------------------------------
 
-def run_topic_job(spark: SparkSession, folder: str, contract: EventContract = DEFAULT_CONTRACT,
-                  outputs: tuple[str, ...] = ("raw", "invalid", "dead_letter", "aggregated"),
-                  cap: int = INTAKE_CAP) -> JobFolders:
-    """Run the ingest job over the topic until it is caught up; returns its folders."""
-    root = run_folder(spark, "ingest")
-    records = capped_topic_replay(spark, folder, root, cap=cap).stream("landing")
-    by_minute = None
+def start_minute_aggregate(rows: DataFrame, root: str, contract: EventContract = DEFAULT_CONTRACT,
+                           state_partitions: int = STATE_PARTITIONS, mode: str = "errorifexists"
+                           ) -> StreamingQuery:
+    """Start the streaming aggregate over routed rows, one arrival minute per micro-batch.
+
+    Only the columns it needs of the on-time rows are laid out by minute, so the
+    stream parses nothing again.  ``mode="append"`` adds later minutes to the layout
+    of an earlier run under ``root``, which the aggregate then continues.
+    """
+    on_time = rows.filter(F.col("route") == ROUTE_ON_TIME).select(
+        "event_timestamp", *contract.keys, contract.measure,
+        arrival_minute_segments("ingest_timestamp").alias(SEGMENT))
+    log, folders = f"{root}/logs/on-time-by-minute", JobFolders(root)
+    write_segment_log(on_time, log, mode=mode)
+    stream = Replay(rows.sparkSession, log, root, on_time.drop(SEGMENT).schema).stream("aggregated")
+    return start_aggregated_output(stream, folders.output("aggregated"), folders.checkpoint("aggregated"),
+                                   contract, AS_FAST_AS_POSSIBLE, state_partitions=state_partitions)
+
+
+def run_to_end(records: DataFrame, root: str, keys: tuple[str, ...],
+               contract: EventContract = DEFAULT_CONTRACT, arrival: str = "timestamp",
+               outputs: tuple[str, ...] = OUTPUTS, state_partitions: int = STATE_PARTITIONS) -> JobFolders:
+    """Land everything a stream holds, write the outputs asked for, and return the folders.
+
+    Records are parsed once, for the landing table.  A failed output ends the run with its failure.
+    """
+    folders, spark = JobFolders(root), records.sparkSession
+    run_ingest_job(records, root, keys, contract, arrival, trigger={"availableNow": True},
+                   outputs=[name for name in outputs if name != "aggregated"])
     if "aggregated" in outputs:
-        by_minute = minute_topic_replay(spark, folder, root).stream("aggregated")
-    run_ingest_job(records, root, TOPIC_KEYS, contract, trigger=AS_FAST_AS_POSSIBLE,
-                   outputs=outputs, aggregate_records=by_minute, until_caught_up=True)
-    return JobFolders(root)
+        landed = spark.read.schema(landed_schema(records, keys, contract, arrival)).parquet(folders.landing)
+        drain([start_minute_aggregate(landed, root, contract, state_partitions)])
+    return folders
+
+
+def run_topic_job(spark: SparkSession, folder: str, contract: EventContract = DEFAULT_CONTRACT,
+                  outputs: tuple[str, ...] = OUTPUTS, topic: str = "events",
+                  starting_offsets: str = "earliest", files_per_trigger: int | None = None,
+                  state_partitions: int = STATE_PARTITIONS) -> JobFolders:
+    """Run the ingest job over a stored topic until it is caught up; returns its folders."""
+    stream = stream_records(spark, table_path(folder, TOPIC_RECORDS), files_per_trigger)
+    records = subscribe(stream, topic, starting_offsets, retained=load(spark, folder, TOPIC_RECORDS))
+    return run_to_end(records, run_folder(spark, "ingest"), TOPIC_KEYS, contract, outputs=outputs,
+                      state_partitions=state_partitions)
 
 
 def ingest_route_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,11 +137,20 @@ def sink_dead_letter(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sink_aggregated(spark: SparkSession, folder: str) -> DataFrame:
-    """Closed windows of the streaming aggregate fed one arrival minute per micro-batch."""
+    """The aggregated output of the streaming job, read back."""
     folders = run_topic_job(spark, folder, outputs=("aggregated",))
     return read_output(spark, folders, "aggregated")
 
 
+def stream_windowed_metrics(spark: SparkSession, folder: str, contract: EventContract = DEFAULT_CONTRACT,
+                            state_partitions: int = STATE_PARTITIONS) -> DataFrame:
+    """Closed windows of the streaming aggregate alone, fed one arrival minute per micro-batch."""
+    root = run_folder(spark, "aggregate")
+    events = prepare_events(_topic(spark, folder, "events"), TOPIC_KEYS, contract)
+    drain([start_minute_aggregate(events, root, contract, state_partitions)])
+    return read_output(spark, JobFolders(root), "aggregated")
+
+
 # -- intake cap -------------------------------------------------------------------------------
 
 def stream_rate_limited(spark: SparkSession, folder: str, cap: int = INTAKE_CAP) -> DataFrame:
@@ -154,43 +190,27 @@ def aggregate_state_recovery(spark: SparkSession, folder: str,
     output equals that of one uninterrupted run.
     """
     root = run_folder(spark, "aggregate-recovery")
-    folders = JobFolders(root)
-    log = f"{root}/logs/topic-by-minute"
-    minute = arrival_minute_segments("timestamp")
-    records = _topic(spark, folder, "events").withColumn(SEGMENT, minute)
-    span = records.agg(F.min(SEGMENT).alias("lo"), F.max(SEGMENT).alias("hi")).first()
+    events = prepare_events(_topic(spark, folder, "events"), TOPIC_KEYS, contract)
+    minute = arrival_minute_segments("ingest_timestamp")
+    span = events.agg(F.min(minute).alias("lo"), F.max(minute).alias("hi")).first()
+    if span["lo"] is None:
+        raise ValueError("the topic holds no records")
     # Split on a whole arrival minute: a segment that was already read is never
     # read again, so no minute may be written in two parts.
-    middle = (span["lo"] + span["hi"]) // 2
-    before = F.col(SEGMENT) <= F.lit(middle)
-    write_segment_log(records.filter(before), log)
-    replay = Replay(spark, log, root, RECORD_SCHEMA)
-    drain([start_aggregate_from_records(replay.stream("aggregated"), folders, TOPIC_KEYS,
-                                        contract, trigger=AS_FAST_AS_POSSIBLE)])
-    write_segment_log(records.filter(~before), log, mode="append")
-    drain([start_aggregate_from_records(replay.stream("aggregated"), folders, TOPIC_KEYS,
-                                        contract, trigger=AS_FAST_AS_POSSIBLE)])
-    return read_output(spark, folders, "aggregated")
+    before = minute <= F.lit((span["lo"] + span["hi"]) // 2)
+    drain([start_minute_aggregate(events.filter(before), root, contract)])
+    drain([start_minute_aggregate(events.filter(~before), root, contract, mode="append")])
+    return read_output(spark, JobFolders(root), "aggregated")
 
 
 # -- uploads ----------------------------------------------------------------------------------
 
-def upload_ingest(spark: SparkSession, folder: str, minutes_per_trigger: int = 1,
+def upload_ingest(spark: SparkSession, folder: str, files_per_trigger: int | None = None,
                   contract: EventContract = DEFAULT_CONTRACT) -> DataFrame:
-    """The same job over uploaded lines, replayed by landing minute of their files.
-
-    The ingest time of a line is its file's landing time, so every line of a
-    file lands in the same micro-batch.
-    """
-    root = run_folder(spark, "uploads")
-    log = f"{root}/logs/uploads-by-minute"
-    write_segment_log(load(spark, folder, UPLOAD_LINES), log, arrival_minute_segments("modified_at"))
-    replay = Replay(spark, log, root, LINE_SCHEMA)
-    run_ingest_job(replay.stream("landing", minutes_per_trigger), root, UPLOAD_KEYS, contract,
-                   arrival="modified_at", trigger=AS_FAST_AS_POSSIBLE,
-                   aggregate_records=replay.stream("aggregated", minutes_per_trigger),
-                   until_caught_up=True)
-    return spark.read.parquet(JobFolders(root).landing).select("file_path", "line_no", "route")
+    """The same job over uploaded lines; the ingest time of a line is its file's landing time."""
+    lines = stream_upload_lines(spark, table_path(folder, UPLOAD_LINES), files_per_trigger)
+    folders = run_to_end(lines, run_folder(spark, "uploads"), UPLOAD_KEYS, contract, arrival="modified_at")
+    return spark.read.parquet(folders.landing).select("file_path", "line_no", "route")
 
 
 # -- progress monitor -------------------------------------------------------------------------

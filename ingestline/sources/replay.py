@@ -13,11 +13,11 @@ the micro-batch boundaries the caller chose:
   ``maxOffsetsPerTrigger`` does; offsets never go back within a partition.
 
 Rows are read on the executors, one task per Parquet file of the planned
-segments, as Arrow batches.  The reader keeps the last segment it planned in a
+segments, as Arrow batches.  The reader keeps the last segment it read in a
 small position file next to the query's checkpoint, so a restarted query
-continues after the batches already in its checkpoint; Spark's offset log
-holds where each batch starts, so a step planned but never run is folded into
-the next batch.
+continues after the batches already in its checkpoint.  The position moves only
+when Spark reads a batch, which it does after logging it, so a restart repeats
+the logged batch and never joins two segments into one.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 
 SEGMENT = "segment"
 SOURCE_NAME = "segment_log"
+#: A file is read by one task, so this bounds what a task reads of a large segment.
+RECORDS_PER_FILE = 1_000_000
 
 
 def ship_by_value(module_name: str) -> None:
@@ -59,6 +61,7 @@ def offset_cap_segments(records: DataFrame, cap: int,
     Each partition p gets a share ``c_p = 1 + floor((cap - P) * span_p / span)``
     of the cap (P partitions, ``span_p`` its offset range), so the shares sum
     to at most ``cap``; a record's segment is ``(offset - first_p) div c_p``.
+    With more partitions than the cap, partitions take turns, one record each.
     Only a per-partition summary (one row per partition) is computed and
     broadcast, so no partition's records gather in one task.
     """
@@ -67,26 +70,28 @@ def offset_cap_segments(records: DataFrame, cap: int,
         F.min(offset).alias("_first"), (F.max(offset) - F.min(offset) + 1).alias("_span")
     )
     parts = bounds.count()
-    if parts > cap:
-        raise ValueError(f"a cap of {cap} records cannot cover {parts} partitions")
+    turns = max(1, -(-parts // cap))
     total = F.sum("_span").over(Window.partitionBy())
-    share = (F.lit(1) + F.floor(F.lit(cap - parts) * F.col("_span") / total)).cast("long")
-    shares = bounds.select(*keys, "_first", share.alias("_share"))
-    seg = F.floor((F.col(offset) - F.col("_first")) / F.col("_share")).cast("long")
+    share = (F.lit(1) + F.floor(F.lit(max(0, cap - parts)) * F.col("_span") / total)).cast("long")
+    turn = (F.row_number().over(Window.orderBy(*keys)) - 1) % turns
+    shares = bounds.select(*keys, "_first", share.alias("_share"), turn.alias("_turn"))
+    step = F.floor((F.col(offset) - F.col("_first")) / F.col("_share")).cast("long")
     return (records.join(F.broadcast(shares), keys)
-            .withColumn(SEGMENT, seg).drop("_first", "_share"))
+            .withColumn(SEGMENT, step * turns + F.col("_turn")).drop("_first", "_share", "_turn"))
 
 
 def write_segment_log(frame: DataFrame, path: str, segment: Column | None = None,
                       mode: str = "errorifexists") -> None:
     """Write ``frame`` as a segment log (``segment`` given, or already a column).
 
-    Rows are range-partitioned on the segment first, so each segment lands in
-    few files while a very large segment is still split across tasks.
+    Rows are range-partitioned on the segment and a hash of the row, so each
+    segment lands in few files while a very large one is split across tasks.
     """
     out = frame if segment is None else frame.withColumn(SEGMENT, segment.cast("long"))
     n = max(1, out.sparkSession.sparkContext.defaultParallelism)
-    (out.repartitionByRange(n, SEGMENT).write.mode(mode).partitionBy(SEGMENT).parquet(path))
+    spread = F.xxhash64(*[c for c, kind in out.dtypes if "map<" not in kind])
+    (out.repartitionByRange(n, F.col(SEGMENT), spread).write.mode(mode)
+     .option("maxRecordsPerFile", RECORDS_PER_FILE).partitionBy(SEGMENT).parquet(path))
 
 
 # -- the stream source -----------------------------------------------------------------------
@@ -105,7 +110,7 @@ def _fs_and_path(uri: str):
         return fs.LocalFileSystem(), "/" + path.lstrip("/")
     if "://" not in uri:
         return fs.LocalFileSystem(), uri
-    return fs.FileSystem.from_uri(uri)
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
 def _uri(base: str, relative: str) -> str:
@@ -120,7 +125,6 @@ class _SegmentLogReader(DataSourceStreamReader):
         self.columns = [f.name for f in schema.fields]
         self.schema = schema
         self.last: int | None = None
-        self.restored = False
 
     # segment listing and position file, on the driver
     def _segments(self) -> list[int]:
@@ -128,7 +132,7 @@ class _SegmentLogReader(DataSourceStreamReader):
 
         filesystem, root = _fs_and_path(self.base)
         found = []
-        for info in filesystem.get_file_info(fs.FileSelector(root, allow_not_found=True)):
+        for info in filesystem.get_file_info(fs.FileSelector(root)):
             name = info.base_name
             if info.type == fs.FileType.Directory and name.startswith(f"{SEGMENT}="):
                 found.append(int(name.split("=", 1)[1]))
@@ -158,23 +162,19 @@ class _SegmentLogReader(DataSourceStreamReader):
         return {SEGMENT: -1}
 
     def latestOffset(self) -> dict:
-        if not self.restored:
-            self.restored = True
+        if self.last is None:
             saved = self._load_position()
-            # A restart continues after the last planned step.  If Spark never
-            # logged that step, its next batch starts at its own last logged end
-            # and so covers the unlogged segments too: none is skipped or read twice.
             self.last = -1 if saved is None else saved
         ahead = [s for s in self._segments() if s > self.last][: self.step]
-        if ahead:
-            self.last = ahead[-1]
-            self._save_position(self.last)
-        return {SEGMENT: self.last}
+        return {SEGMENT: ahead[-1] if ahead else self.last}
 
     def partitions(self, start: dict, end: dict) -> Sequence[InputPartition]:
         from pyarrow import fs
 
         lo, hi = int(start[SEGMENT]), int(end[SEGMENT])
+        if hi != self.last:
+            self.last = hi
+            self._save_position(hi)
         filesystem, root = _fs_and_path(self.base)
         parts: list[InputPartition] = []
         for s in self._segments():
@@ -186,14 +186,15 @@ class _SegmentLogReader(DataSourceStreamReader):
         return parts
 
     def read(self, partition: _FilePart) -> Iterator:
+        import pyarrow as pa
         import pyarrow.parquet as pq
         from pyspark.sql.pandas.types import to_arrow_schema
 
         filesystem, p = _fs_and_path(partition.path)
         target = to_arrow_schema(self.schema)
-        table = pq.read_table(p, columns=self.columns, filesystem=filesystem)
-        for batch in table.cast(target).to_batches():
-            yield batch
+        with pq.ParquetFile(p, filesystem=filesystem) as file:
+            for batch in file.iter_batches(columns=self.columns):
+                yield from pa.Table.from_batches([batch]).select(self.columns).cast(target).to_batches()
 
     def commit(self, end: dict) -> None:
         return None
@@ -217,11 +218,18 @@ class SegmentLogSource(DataSource):
         return _SegmentLogReader(dict(self.options), schema)
 
 
+def _qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme: one without is on the cluster's default storage, as for Spark's own readers."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(place).toString()
+
+
 def stream_segment_log(spark: SparkSession, path: str, schema: T.StructType,
                        position_file: str, segments_per_trigger: int = 1) -> DataFrame:
     """The segment log as a streaming DataFrame with ``schema`` (``segment`` not included)."""
     ship_by_value(__name__)
     spark.dataSource.register(SegmentLogSource)
+    path, position_file = _qualified(spark, path), _qualified(spark, position_file)
     return (spark.readStream.format(SOURCE_NAME).schema(schema)
             .option("path", path).option("positionFile", position_file)
             .option("segmentsPerTrigger", str(int(segments_per_trigger))).load())

@@ -58,7 +58,7 @@ def _partition_bounds(records: DataFrame) -> DataFrame:
 
 
 def subscribe(records: DataFrame, topic: str = "events", starting_offsets: str = "earliest",
-              fail_on_data_loss: bool = False) -> DataFrame:
+              fail_on_data_loss: bool = False, retained: DataFrame | None = None) -> DataFrame:
     """Records of one topic from the starting position onward.
 
     ``starting_offsets`` is ``earliest``, ``latest`` (nothing of a fixed table)
@@ -66,12 +66,15 @@ def subscribe(records: DataFrame, topic: str = "events", starting_offsets: str =
     earliest and -1 latest.  A requested offset below a partition's first
     retained offset starts at that first offset, or raises ``DataLossError``
     when ``fail_on_data_loss`` is set.  Topic names match exactly.
+
+    ``records`` may be a stream; then ``retained`` is the same table read as a batch,
+    from which the retained offsets are taken.
     """
     rows = records.filter(F.col("topic") == F.lit(topic))
     if starting_offsets == "earliest":
         return rows
     if starting_offsets == "latest":
-        return rows.limit(0)
+        return rows.filter(F.lit(False))
     wanted = json.loads(starting_offsets).get(topic, {})
     if not wanted:
         return rows
@@ -80,7 +83,8 @@ def subscribe(records: DataFrame, topic: str = "events", starting_offsets: str =
     req = spark.createDataFrame(
         [(int(p), int(o)) for p, o in wanted.items()], "partition int, requested long"
     )
-    bounds = _partition_bounds(rows).join(F.broadcast(req), "partition", "left")
+    kept = rows if retained is None else retained.filter(F.col("topic") == F.lit(topic))
+    bounds = _partition_bounds(kept).join(F.broadcast(req), "partition", "left")
     start = (
         F.when(F.col("requested").isNull() | (F.col("requested") == -2), F.col("first_offset"))
         .when(F.col("requested") == -1, F.col("last_offset") + 1)

@@ -23,25 +23,31 @@ from ingestline.operators.windows import windowed_metrics
 from ingestline.settings import DEFAULT_CONTRACT, EventContract
 from ingestline.streaming.sinks import start_file_sink
 
-_LATE_ROWS_CONF = "spark.sql.streaming.statefulOperator.allowMultiple"
+STATE_PARTITIONS = 4
 
 
 @contextmanager
-def current_watermark_for_late_rows(spark: SparkSession) -> Iterator[None]:
-    """Start queries inside this block to filter late rows with the current watermark.
+def aggregate_settings(spark: SparkSession, state_partitions: int) -> Iterator[None]:
+    """Start a query inside this block to give it ``state_partitions`` and the newest watermark for late rows.
 
-    A streaming query copies the session's SQL settings when it starts, so the
-    setting is restored right after without affecting the running query.
+    A streaming query copies the session's SQL settings when it starts, so they
+    are restored right after without affecting the running query.
     """
-    previous = spark.conf.get(_LATE_ROWS_CONF, None)
-    spark.conf.set(_LATE_ROWS_CONF, "false")
+    wanted = {
+        "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+        "spark.sql.shuffle.partitions": str(int(state_partitions)),
+    }
+    previous = {name: spark.conf.get(name, None) for name in wanted}
+    for name, value in wanted.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        if previous is None:
-            spark.conf.unset(_LATE_ROWS_CONF)
-        else:
-            spark.conf.set(_LATE_ROWS_CONF, previous)
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def stream_window_aggregate(rows: DataFrame, contract: EventContract = DEFAULT_CONTRACT,
@@ -54,13 +60,16 @@ def stream_window_aggregate(rows: DataFrame, contract: EventContract = DEFAULT_C
 def start_aggregated_output(rows: DataFrame, path: str, checkpoint: str,
                             contract: EventContract = DEFAULT_CONTRACT,
                             trigger: Mapping | None = None, files_per_batch: int = 2,
-                            name: str | None = "aggregated") -> StreamingQuery:
+                            name: str | None = "aggregated",
+                            state_partitions: int = STATE_PARTITIONS) -> StreamingQuery:
     """Append closed windows as JSON lines, at most ``files_per_batch`` files per batch.
 
-    The file count is applied with a small shuffle after the stateful stage, so
-    the state itself keeps all of its partitions.
+    Every micro-batch commits each state partition, so keep ``state_partitions``
+    small unless the open windows hold many groups; a checkpoint keeps the number
+    it was started with.  The file count is applied with a small shuffle after the
+    stateful stage, so the state itself keeps all of its partitions.
     """
     agg = stream_window_aggregate(rows, contract)
-    with current_watermark_for_late_rows(rows.sparkSession):
+    with aggregate_settings(rows.sparkSession, state_partitions):
         return start_file_sink(agg, path, checkpoint, "json", trigger, name,
                                files_per_batch=files_per_batch)

@@ -17,6 +17,7 @@ stopped and the failure is raised.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -36,6 +37,7 @@ from ingestline.streaming.aggregate import start_aggregated_output
 from ingestline.streaming.sinks import start_file_sink
 
 OUTPUTS = ("raw", "invalid", "dead_letter", "aggregated")
+POLL_SECONDS = 0.2
 
 
 @dataclass(frozen=True)
@@ -64,17 +66,29 @@ def stop_all(queries: Sequence[StreamingQuery]) -> None:
             pass
 
 
-def await_all(queries: Sequence[StreamingQuery], timeout_s: float | None = None) -> None:
-    """Wait for every query; on the first failure stop the rest and raise it."""
+def raise_failure(queries: Sequence[StreamingQuery]) -> None:
+    """Raise the first failure among the queries, with the query's name and the cause but without its plan."""
+    for q in queries:
+        failure = q.exception()
+        if failure is not None:
+            cause = str(failure).split("=== Streaming Query ===")[0].strip()
+            raise RuntimeError(f"query {q.name} failed: {cause}") from failure
+
+
+def await_queries(queries: Sequence[StreamingQuery], until_all_end: bool = True) -> None:
+    """Wait until all of the queries (or one of them) end, then stop the rest and raise any failure.
+
+    A failure of any query ends the wait at once.  Other streams of the session play no part.
+    """
     try:
-        for q in queries:
-            if timeout_s is None:
-                q.awaitTermination()
-            else:
-                q.awaitTermination(timeout_s)
-    except Exception:
+        while True:
+            active = [q for q in queries if q.isActive]
+            raise_failure(queries)
+            if not active or (len(active) < len(queries) and not until_all_end):
+                return
+            time.sleep(POLL_SECONDS)
+    finally:
         stop_all(queries)
-        raise
 
 
 def land_records(records: DataFrame, folders: JobFolders, keys: Sequence[str],
@@ -127,74 +141,48 @@ def drain(queries: Sequence[StreamingQuery]) -> None:
         for q in queries:
             q.processAllAvailable()
     except Exception:
-        stop_all(queries)
+        raise_failure(queries)
         raise
-    stop_all(queries)
+    finally:
+        stop_all(queries)
+
+
+def landed_schema(records: DataFrame, keys: Sequence[str], contract: EventContract = DEFAULT_CONTRACT,
+                  arrival: str | None = "timestamp", value: str = "value"):
+    return (prepare_events(records, keys, contract, value=value, arrival=arrival)
+            .select(*keys, *EVENT_COLUMNS, "delay_seconds", "route").schema)
 
 
 def run_ingest_job(records: DataFrame, root: str, keys: Sequence[str] = ("partition", "offset"),
                    contract: EventContract = DEFAULT_CONTRACT, arrival: str | None = "timestamp",
                    value: str = "value", trigger: Mapping | None = None,
-                   outputs: Sequence[str] = OUTPUTS, wait: bool = True,
-                   aggregate_records: DataFrame | None = None,
-                   until_caught_up: bool = False) -> list[StreamingQuery]:
+                   outputs: Sequence[str] = OUTPUTS, wait: bool = True) -> list[StreamingQuery]:
     """Run (or start) the whole job over a streaming DataFrame of records.
 
     ``records`` needs ``value`` (bytes or text), the arrival column and ``keys``.
 
-    The aggregate reads the landing table unless ``aggregate_records`` gives it
-    a stream of its own.  With an arrival column every record is stamped from
-    its own data, so both reads route it the same way, and an aggregate on its
-    own stream keeps that stream's micro-batch boundaries (the watermark, and
-    so which late rows drop, depends on them).
-
-    Bounded runs: with ``trigger={"availableNow": True}`` the call returns once
-    everything available has been written; with ``until_caught_up`` the
-    source-reading queries run until their sources have nothing new, then
-    stop.  Otherwise the queries are started and, if ``wait``, the call blocks
-    until one ends, then stops the others and raises any failure.
+    With ``trigger={"availableNow": True}`` the call returns once everything
+    available has been written.  Otherwise the queries are started and, if
+    ``wait``, the call blocks until one ends, then stops the others and raises
+    any failure.
     """
-    spark = records.sparkSession
     folders = JobFolders(root)
     bounded = bool(trigger) and bool(dict(trigger).get("availableNow"))
-    own_aggregate = aggregate_records is not None and "aggregated" in outputs
-    fan_names = [o for o in outputs if not (own_aggregate and o == "aggregated")]
-    first: list[StreamingQuery] = [
-        land_records(records, folders, keys, contract, arrival, value, trigger)
-    ]
+    landing = land_records(records, folders, keys, contract, arrival, value, trigger)
+    if bounded:
+        await_queries([landing])
     try:
-        if own_aggregate:
-            first.append(start_aggregate_from_records(
-                aggregate_records, folders, keys, contract, arrival, value, trigger))
+        landed = landed_stream(records.sparkSession, folders,
+                               landed_schema(records, keys, contract, arrival, value))
+        fan_out = start_outputs(landed, folders, contract, trigger, outputs)
     except Exception:
-        stop_all(first)
+        stop_all([landing])
         raise
-    if until_caught_up:
-        drain(first)
-    elif bounded:
-        await_all(first)
-    schema = (
-        prepare_events(records, keys, contract, value=value, arrival=arrival)
-        .select(*keys, *EVENT_COLUMNS, "delay_seconds", "route").schema
-    )
-    fan_trigger = {"availableNow": True} if until_caught_up else trigger
-    try:
-        fan_out = start_outputs(landed_stream(spark, folders, schema), folders, contract,
-                                fan_trigger, fan_names)
-    except Exception:
-        stop_all(first)
-        raise
-    queries = [*first, *fan_out]
-    if bounded or until_caught_up:
-        await_all(fan_out)
+    queries = [landing, *fan_out]
+    if bounded:
+        await_queries(fan_out)
     elif wait:
-        try:
-            spark.streams.awaitAnyTermination()
-            for q in queries:
-                if q.exception() is not None:
-                    raise RuntimeError(f"query {q.name} failed: {q.exception()}")
-        finally:
-            stop_all(queries)
+        await_queries(queries, until_all_end=False)
     return queries
 
 

@@ -3,20 +3,106 @@
 from __future__ import annotations
 
 import datetime as dt
+import threading
 
+import pytest
 from pyspark.sql import Window, functions as F, types as T
 
 from ingestline.plans import jobs, stream_jobs
 from ingestline.plans import watermark_replay
 from ingestline.plans.workspace import run_folder
-from ingestline.sources.replay import Replay, write_segment_log
+from ingestline.sources.replay import SEGMENT, Replay, offset_cap_segments, write_segment_log
 from ingestline.sources.topic_table import RECORD_SCHEMA
-from ingestline.streaming.job import JobFolders, drain, start_aggregate_from_records
-from records import event, payload
+from ingestline.streaming.job import (
+    JobFolders,
+    await_queries,
+    drain,
+    run_ingest_job,
+    start_aggregate_from_records,
+)
+from records import at, event, iso, payload, records
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
+@pytest.fixture(scope="module")
+def stored_topic(spark, tmp_path_factory):
+    """A made-up topic over five arrival minutes, with its routes and windows worked out by hand."""
+    rows = [
+        (event(value=3, timestamp=iso(5)), 6),
+        (event(value=4, timestamp=iso(20)), 21),
+        (event(value=5, timestamp=iso(22), user_id=None), 23),  # invalid
+        (event(value=9, timestamp=iso(1)), 50),  # late
+        (event(value=7, timestamp=iso(55)), 65),
+        (event(value=100, timestamp=iso(130)), 131),
+        (event(value=50, timestamp=iso(400)), 190),  # future-dated: moves the watermark to 370 s
+        (event(value=8, timestamp=iso(245)), 250),  # on time, but its window has closed
+    ]
+    folder = str(tmp_path_factory.mktemp("topic"))
+    records(spark, [p for p, _ in rows], [at(s) for _, s in rows]).write.parquet(f"{folder}/event_messages.parquet")
+    return folder
+
+
+CLOSED = {(0, 14, 3, 14 / 3), (2, 100, 1, 100.0)}
+
+
+def _windows(frame):
+    return {(r.window.start.minute, r.total_value, r.event_count, r.average_value) for r in frame.collect()}
+
+
+def test_four_outputs_hold_what_was_routed_to_them(spark, stored_topic):
+    folders = stream_jobs.run_topic_job(spark, stored_topic)
+
+    def values(name):
+        return sorted(r.value for r in stream_jobs.read_output(spark, folders, name).collect())
+
+    assert values("raw") == [3, 4, 5, 7, 8, 9, 50, 100]
+    assert values("invalid") == [5] and values("dead_letter") == [9]
+    assert _windows(stream_jobs.read_output(spark, folders, "aggregated")) == CLOSED
+
+
+def test_aggregate_alone_and_restarted_gives_the_same_windows(spark, stored_topic):
+    assert _windows(stream_jobs.stream_windowed_metrics(spark, stored_topic)) == CLOSED
+    assert _windows(stream_jobs.aggregate_state_recovery(spark, stored_topic)) == CLOSED
+
+
+def test_job_starts_at_the_given_offsets(spark, stored_topic):
+    folders = stream_jobs.run_topic_job(spark, stored_topic, outputs=(), starting_offsets='{"events": {"0": 5}}')
+    assert {r.offset for r in spark.read.parquet(folders.landing).collect()} == {5, 6, 7}
+
+
+def test_live_job_outlasts_other_streams_and_stops_whole(spark, stored_topic):
+    other = spark.readStream.format("rate").load().writeStream.format("noop").start()
+    other.stop()
+    stream = stream_jobs.stream_records(spark, f"{stored_topic}/event_messages.parquet")
+    queries = run_ingest_job(stream, run_folder(spark, "live"), outputs=("raw", "invalid"), wait=False)
+    waiting = threading.Thread(target=await_queries, args=(queries, False))
+    waiting.start()
+    waiting.join(2)
+    assert waiting.is_alive() and all(q.isActive for q in queries)
+    queries[1].stop()
+    waiting.join(60)
+    assert not waiting.is_alive() and not any(q.isActive for q in queries)
+
+
+def test_a_failed_output_stops_the_job_and_is_named(spark, stored_topic):
+    stream = stream_jobs.stream_records(spark, f"{stored_topic}/event_messages.parquet")
+    root = run_folder(spark, "broken")
+    broken = stream.withColumn("value", F.raise_error(F.lit("made-up fault")).cast("binary"))
+    with pytest.raises(RuntimeError, match="query landing failed: .*") as failure:
+        run_ingest_job(broken, root, outputs=("raw",))
+    assert "made-up fault" in str(failure.value) and "Project" not in str(failure.value)
+    assert not spark.streams.active
+
+
+def test_more_partitions_than_the_cap_take_turns(spark):
+    rows = [("events", p, o) for p in range(5) for o in range(3)]
+    frame = offset_cap_segments(spark.createDataFrame(rows, "topic string, partition int, offset long"), cap=2)
+    got = frame.collect()
+    sizes = [sum(r[SEGMENT] == s for r in got) for s in {r[SEGMENT] for r in got}]
+    assert len(got) == 15 and max(sizes) <= 2
+
+
 def test_intake_cap_laws(spark, small):
     out = stream_jobs.stream_rate_limited(spark, small, cap=100)
     topic = jobs.topic_scan(spark, small)
@@ -82,14 +168,14 @@ def test_ingest_job_routes_like_the_batch_job(spark, small):
         assert stream_jobs.read_output(spark, folders, name).count() == counts[route]
     assert stream_jobs.read_output(spark, folders, "raw").count() == batch.count()
     closed = stream_jobs.read_output(spark, folders, "aggregated")
-    model = jobs.stream_windowed_metrics(spark, small)
+    model = jobs.expected_stream_windows(spark, small)
     key = ["window", "event", "category", "region", "total_value", "event_count"]
     assert sorted(closed.select(*key).collect()) == sorted(model.select(*key).collect())
 
 
 def test_state_recovery_equals_an_uninterrupted_run(spark, small):
     recovered = stream_jobs.aggregate_state_recovery(spark, small)
-    model = jobs.stream_windowed_metrics(spark, small)
+    model = jobs.expected_stream_windows(spark, small)
     key = ["window", "event", "category", "region", "total_value", "event_count"]
     assert sorted(recovered.select(*key).collect()) == sorted(model.select(*key).collect())
 
