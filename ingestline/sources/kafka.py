@@ -24,7 +24,7 @@ class KafkaSettings:
     bootstrap_servers: str = "localhost:9092"
     topic: str = "events"
     starting_offsets: str = "earliest"
-    max_offsets_per_trigger: int | None = 1000
+    max_offsets_per_trigger: int | None = None
     fail_on_data_loss: bool = False
 
     def options(self, streaming: bool = True) -> dict[str, str]:

@@ -33,21 +33,21 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RECORD_SCHEMA).parquet(path)
 
 
-def file_stream_reader(spark: SparkSession, path: str, schema,
-                       max_files_per_trigger: int | None = None):
-    """A file stream reader for a folder, or for a single file (its folder as base path)."""
+def stream_parquet(spark: SparkSession, path: str, schema: T.StructType,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet table, one file or a folder of them, as a file stream."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if path.rstrip("/").endswith(".parquet"):
-        reader = reader.option("basePath", path.rstrip("/").rsplit("/", 1)[0])
-    return reader
+    # Spark takes a plain path for a folder; a pattern may also name a file.
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return reader.parquet(f"{parent}{slash}{{{name}}}")
 
 
 def stream_records(spark: SparkSession, path: str, max_files_per_trigger: int | None = None
                    ) -> DataFrame:
     """The export (a folder, or one file) as a file stream; new files are new records."""
-    return file_stream_reader(spark, path, RECORD_SCHEMA, max_files_per_trigger).parquet(path)
+    return stream_parquet(spark, path, RECORD_SCHEMA, max_files_per_trigger)
 
 
 def _partition_bounds(records: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+from ingestline.sources.topic_table import stream_parquet
+
 LINE_SCHEMA = T.StructType(
     [
         T.StructField("file_path", T.StringType()),
@@ -52,6 +54,4 @@ def stream_upload_files(spark: SparkSession, folder: str,
 def stream_upload_lines(spark: SparkSession, path: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of an already line-split upload table (Parquet with ``LINE_SCHEMA``)."""
-    from ingestline.sources.topic_table import file_stream_reader
-
-    return file_stream_reader(spark, path, LINE_SCHEMA, max_files_per_trigger).parquet(path)
+    return stream_parquet(spark, path, LINE_SCHEMA, max_files_per_trigger)

@@ -95,6 +95,12 @@ def test_a_failed_output_stops_the_job_and_is_named(spark, stored_topic):
     assert not spark.streams.active
 
 
+def test_a_topic_stored_as_one_file_is_streamed(spark, small):
+    got = stream_jobs.stream_route_counts(spark, small)
+    assert sorted(got.collect()) == sorted(
+        jobs.prepared_events(spark, small).groupBy("route").count().collect())
+
+
 def test_more_partitions_than_the_cap_take_turns(spark):
     rows = [("events", p, o) for p in range(5) for o in range(3)]
     frame = offset_cap_segments(spark.createDataFrame(rows, "topic string, partition int, offset long"), cap=2)
