@@ -17,9 +17,13 @@ from pyspark.sql import Column, DataFrame, functions as F
 from ingestline.llm.words import LETTERS, binary_texts
 from ingestline.plans.workspace import run_folder
 
-#: The text model is fitted on about this many documents that declare a language.
-FIT_DOCUMENTS = 4000
-FIT_CHARACTERS = 5000
+#: The text model is fitted on about this many documents of each declared language, or on all if there are fewer.
+FIT_DOCUMENTS = 1000
+#: The share of each language's probability that is spread over all trigrams, seen or not.  It is the same for all,
+#: so a language with few documents is neither favoured nor shut out by what they lack.
+UNSEEN = 0.005
+#: A character that can tell a language.
+LETTER = r"[A-Za-z\x{80}-\x{10FFFF}]"
 #: Neighbouring trigrams overlap, so each counts for a third; a text counts for at most this many.
 TRIGRAM_WEIGHT = 1 / 3
 TRIGRAM_LIMIT = 60.0
@@ -39,13 +43,33 @@ def _trigrams(text: bytes) -> np.ndarray:
 _NO_DIGITS = bytes(0x20 if 0x30 <= b < 0x3A else b for b in range(256))
 
 
-def fit_text_model(texts: list[tuple[str, str]]) -> tuple[list[str], np.ndarray]:
-    """Languages, and for each trigram bin its log probability in each of them, from (language, text) pairs."""
-    names = sorted({name for name, _ in texts})
-    counts = np.full((BINS, len(names)), 0.1)
-    for name, text in texts:
-        counts[:, names.index(name)] += np.bincount(_trigrams(text.encode()), minlength=BINS)
-    return names, np.log(counts / counts.sum(axis=0)).astype(np.float32)
+def _count_trigrams(texts: pa.Array) -> pa.Array:
+    """The trigram bins of each text and how often each occurs."""
+    rows = []
+    for text in binary_texts(texts):
+        bins, times = np.unique(_trigrams(text or b""), return_counts=True)
+        rows.append([{"bin": b, "times": n} for b, n in zip(bins.tolist(), times.tolist())])
+    return pa.array(rows, pa.list_(pa.struct([("bin", pa.int32()), ("times", pa.int64())])))
+
+
+def fit_text_model(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
+    """Languages, and for each trigram bin its log probability in each of them, from rows of ``language`` and ``text``.
+
+    Every language that a text with letters declares is known, however rare it is and however long its texts are.
+    """
+    labelled = labelled.where(F.col("language").isNotNull() & F.col("text").rlike(LETTER))
+    documents = {row["language"]: row["count"] for row in labelled.groupBy("language").count().collect()}
+    names = sorted(documents)
+    counts = np.zeros((BINS, len(names)))
+    if names:
+        share = F.element_at(F.create_map(*(F.lit(x) for name in names for x in (name, FIT_DOCUMENTS / documents[name]))), F.col("language"))
+        found = (labelled.where(F.rand(seed=1) < share)
+                 .select("language", F.explode(F.arrow_udf(_count_trigrams, "array<struct<bin: int, times: bigint>>")("text")).alias("found"))
+                 .groupBy("language", "found.bin").agg(F.sum("found.times").alias("times")).toArrow())
+        place = {name: i for i, name in enumerate(names)}
+        counts[found["bin"].to_numpy(), [place[name] for name in found["language"].to_pylist()]] = found["times"].to_numpy()
+    share = counts / np.maximum(1, counts.sum(axis=0))
+    return names, np.log((1 - UNSEEN) * share + UNSEEN / BINS).astype(np.float32)
 
 
 def _scorer(model, size: int):
@@ -78,15 +102,13 @@ def identify_language(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "t
                       host: Column | None = None, suffix: Column | None = None) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``language``, ``confidence``, ``kept``.
 
-    The languages known are those that ``declared`` names.  ``host`` and ``suffix`` are what the address tells, if anything.
+    The languages known are all that ``declared`` names for a text with letters.  ``host`` and ``suffix`` are what the address tells, if anything.
     ``kept`` is false, and ``language`` null, where the text has no letters or no language reaches a probability of
     ``CONFIDENCE``.  A null declaration, host or suffix is a value like any other: its rows are counted together.  If no
     document declares a language, nothing can be told and all rows have a null language and ``kept`` false.
     """
     spark = docs.sparkSession
-    fit = docs.where(F.col(declared).isNotNull() & F.length(text).between(50, FIT_CHARACTERS)).select(F.col(declared).cast("string"), text)
-    names, table = fit_text_model([tuple(row) for row in fit.sample(min(1.0, FIT_DOCUMENTS / max(1, fit.count())), seed=1).limit(2 * FIT_DOCUMENTS).collect()]
-                                  or [tuple(row) for row in fit.limit(FIT_DOCUMENTS).collect()])
+    names, table = fit_text_model(docs.select(F.col(declared).cast("string").alias("language"), F.col(text).alias("text")))
     size = len(names)
     score = F.arrow_udf(_scorer(spark.sparkContext.broadcast(table), size), "array<double>")
     known = F.lit("")

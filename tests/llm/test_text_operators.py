@@ -102,3 +102,17 @@ def test_language_of_held_out_texts(spark):
     rows = [(i, words[lang] * 3, lang if i < 40 else None) for i, lang in enumerate(["en", "de"] * 25)] + [(99, None, "en")]
     got = {r.doc_id: (r.language, r.kept) for r in identify_language(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
     assert got[99] == (None, False) and all(got[i] == (["en", "de"][i % 2], True) for i in range(50))
+
+
+def test_rare_languages_and_texts_of_any_length_are_known(spark):
+    words = {"en": "the house and the garden with their old trees ", "de": "das Haus und der Garten mit ihren alten Bäumen ",
+             "fi": "talo ja puutarha vanhoine puineen ", "it": "la casa e il giardino con i loro vecchi alberi "}
+    rows = [(i, words[lang] * 3, lang) for i, lang in enumerate(["en", "de"] * 3000)] + [(7000, words["fi"], "fi"), (7001, words["it"] * 200, "it")]
+    got = {r.doc_id: r.language for r in identify_language(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert got == {i: lang for i, _, lang in rows}
+
+
+def test_short_notes_alone_are_enough_to_tell_languages(spark):
+    rows = [(i, ["the old house", "das alte Haus"][i % 2], ["en", "de"][i % 2]) for i in range(20)]
+    got = identify_language(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert {r.doc_id: r.language for r in got} == {i: lang for i, _, lang in rows}
