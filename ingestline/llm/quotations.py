@@ -8,6 +8,7 @@ costs one row a reply, not all pairs.
 from __future__ import annotations
 
 import re
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
@@ -32,12 +33,32 @@ def quote_levels(text: str) -> list[tuple[int, str]]:
     return [(level, "\n".join(lines)) for level, lines in runs]
 
 
+def _chains(runs: list[tuple[int, str]], level: int) -> list[str]:
+    """Digests of a level with all that it quotes, and of its first 2, 4, 8, ... runs, in case a reply quotes no more.
+
+    The digest runs on from level to level, so a long chain is read once.
+    """
+    digest, found, count, last = blake2b(digest_size=16), [], 0, None
+    for depth, text in runs:
+        if depth < level or not (words := text.lower().split()):
+            continue
+        if depth != last:
+            if count > 1 and count & (count - 1) == 0:
+                found.append(digest.hexdigest())
+            count, last = count + 1, depth
+            digest.update(f"\n{depth - level}>".encode())
+        digest.update(" ".join(["", *words]).encode())
+    if count > 1 and count & (count - 1) == 0:
+        found.append(digest.hexdigest())
+    digest.update(b"\n")
+    return [*found, digest.hexdigest()] if count else []
+
+
 def _passages(runs: list[tuple[int, str]], level: int) -> list[str]:
-    """What may link two messages: each normalised paragraph of a level, and the level with the one it quotes."""
+    """What may link two messages: each normalised paragraph of a level, and the level with what it quotes."""
     own = [part for depth, text in runs if depth == level for part in re.split(r"\n\s*\n", text)]
-    whole = " ".join(f"{depth - level}>{text}" for depth, text in runs if depth - level in (0, 1) and text.strip())
-    found = {" ".join(part.lower().split()) for part in (*own, whole)}
-    return sorted(found - {""})
+    found = {" ".join(part.lower().split()) for part in own}
+    return sorted(found - {""}) + _chains(runs, level)
 
 
 def _parse(texts: pa.Array) -> pa.Array:

@@ -97,6 +97,16 @@ def test_replies_hang_on_the_message_they_quote(spark):
     assert got == {1: (1, 0, None, "Shall we?"), 2: (1, 1, 1, "Yes."), 3: (1, 2, 2, "Good."), 4: (4, 0, None, "")}
 
 
+def test_the_whole_quoted_chain_tells_conversations_apart(spark):
+    # Made-up mails: two conversations open differently and then share their next turns.
+    turns = {conversation: [f"Hello from {conversation}.", "How can I help?", "It is broken.", "Since when?", f"Since {conversation}."] for conversation in (1, 2)}
+    mails = [(10 * c + i, 10 * i + c, "a", "\n".join(f"{'>' * (i - j)} {texts[j]}" if j < i else texts[j] for j in range(i, -1, -1)))
+             for c, texts in turns.items() for i in range(5)]
+    got = {r.message_id: (r.thread_id, r.reply_to) for r in build_conversations(
+        spark.createDataFrame(mails, "message_id long, sent_at long, role string, text string")).collect()}
+    assert got == {10 * c + i: (10 * c, 10 * c + i - 1 if i else None) for c in turns for i in range(5)}
+
+
 def test_language_of_held_out_texts(spark):
     words = {"en": "the house and the garden with their old trees ", "de": "das Haus und der Garten mit ihren alten Bäumen "}
     rows = [(i, words[lang] * 3, lang if i < 40 else None) for i, lang in enumerate(["en", "de"] * 25)] + [(99, None, "en")]
