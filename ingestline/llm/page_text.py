@@ -26,23 +26,29 @@ FURNITURE = frozenset("aside button dialog footer form header menu nav".split())
 FURNITURE_WORDS = frozenset("""ad ads adsense advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo
     cookie cookies disqus footer form header menu modal nav navbar navigation newsletter notice pagination popup promo related respond
     search share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
+#: Words of reader comments, which often hold more text than the article.
+COMMENT_WORDS = frozenset({"comment", "comments", "disqus"})
 #: A start tag ends an open element of its own group.
 ENDS = {**{name: {"li"} for name in ("li",)}, **{name: {"dt", "dd"} for name in ("dt", "dd")}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 ARTICLE = frozenset({"article", "main"})
 
 
 class _Element:
-    __slots__ = ("name", "parent", "block", "furniture", "points", "chars", "linked")
+    __slots__ = ("name", "parent", "block", "marked", "comments", "furniture", "points", "chars", "linked", "article")
 
-    def __init__(self, name: str, parent: _Element | None, block: bool, furniture: bool):
-        self.name, self.parent, self.block, self.furniture = name, parent, block, furniture
-        self.points, self.chars, self.linked = 0.0, 0, 0
+    def __init__(self, name: str, parent: _Element | None, block: bool, attributes: str = ""):
+        self.name, self.parent, self.block, self.furniture = name, parent, block, False
+        words = {word for found in NAMES.findall(attributes) for word in re.split(r"[^a-z]+", "".join(found).lower())} if attributes else frozenset()
+        self.marked, self.comments = _is_marked(name, words, parent), not COMMENT_WORDS.isdisjoint(words)
+        self.points, self.chars, self.linked, self.article = 0.0, 0, 0, 0.0
 
+    @property
+    def unlinked(self) -> int:
+        return self.chars - self.linked
 
-def _is_furniture(name: str, attributes: str, parent: _Element) -> bool:
-    if parent.furniture:
-        return True
-    words = {word for found in NAMES.findall(attributes) for word in re.split(r"[^a-z]+", "".join(found).lower())} if attributes else set()
+
+def _is_marked(name: str, words: set[str] | frozenset[str], parent: _Element | None) -> bool:
+    """Whether the name or the words of an element say that it is furniture."""
     if name in FURNITURE or not FURNITURE_WORDS.isdisjoint(words):
         inside, at = False, parent
         while at is not None and not inside:
@@ -52,9 +58,37 @@ def _is_furniture(name: str, attributes: str, parent: _Element) -> bool:
     return False
 
 
+def _find_furniture(elements: list[_Element]) -> None:
+    """Decide which elements, parents first, are furniture: those marked so and all inside them.
+
+    A mark does not count on what wraps the page's content: the main element, an article longer than all text outside
+    furniture, or, in a form or an element marked by its words alone, nearly all text that is no link.  What is marked inside such a wrapper is judged in turn.
+    """
+    for element in elements:
+        if element.name in ARTICLE and not element.comments:
+            size, up = float("inf") if element.name == "main" else element.unlinked, element.parent
+            while up is not None:
+                up.article, up = max(up.article, size), up.parent
+    while True:
+        outer = []
+        for element in elements[1:]:
+            inherited = element.parent.furniture
+            element.furniture = inherited or element.marked
+            if element.marked and not inherited:
+                outer.append(element)
+        outside = elements[0].unlinked - sum(element.unlinked for element in outer)
+        wrappers = [element for element in outer if element.article > outside or (element.name == "form" or element.name not in FURNITURE) and
+                    element.unlinked * 2 > elements[0].unlinked and element.unlinked > outside * (100 if element.comments else 10)]
+        if not wrappers:
+            return
+        for element in wrappers:
+            element.marked = False
+
+
 def _blocks(html: str) -> list[tuple[str, _Element]]:
     """The text blocks of the page in order, each with the element around it."""
-    here = root = _Element("", None, True, False)
+    here = root = _Element("", None, True)
+    elements = [root]
     found: list[tuple[str, _Element]] = []
     pieces: list[str] = []
     linked = links = at = 0
@@ -112,11 +146,12 @@ def _blocks(html: str) -> list[tuple[str, _Element]]:
                 while not here.block:  # inline elements do not reach into the next block
                     here = here.parent
             if name not in VOID:
-                attributes = tag[3] or tag[6] or ""
-                here = _Element(name, here, name in BLOCKS, _is_furniture(name, attributes, here))
+                here = _Element(name, here, name in BLOCKS, tag[3] or tag[6] or "")
+                elements.append(here)
                 links = links or name == "a"
     text_until(len(html))
     close()
+    _find_furniture(elements)
     return found
 
 

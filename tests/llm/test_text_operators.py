@@ -89,6 +89,24 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert main_text(html) == "Title\nOne, two & three.\nLast one" and main_text("") == ""
 
 
+@pytest.mark.parametrize("wrapper", ["div class='layout has-sidebar'", "div class=widget-container", "form action=/"])
+@pytest.mark.parametrize("content", ["article", "main", "div"])
+def test_main_text_is_found_inside_wrappers_that_are_named_like_furniture(wrapper, content):
+    text = "The old mill, built by the river, still turns when the water is high enough. " * 3
+    html = (f"<body><{wrapper}><nav><a href=x>Menu</a></nav><{content}><p>{text}</p></{content}><div class=sidebar><p>Read more, often.</p></div>"
+            f"</{wrapper.split()[0]}><footer>End</footer></body>")
+    assert main_text(html) == text.strip()
+
+
+def test_a_page_without_an_article_gives_no_text():
+    assert main_text("<nav><a href=x>Menu</a></nav><footer><p>All rights reserved, everywhere.</p></footer>") == ""
+
+
+def test_long_comments_do_not_replace_a_short_article():
+    comments = "<article class=comment><p>I disagree, strongly, with all of this.</p></article>" * 30
+    assert main_text(f"<body><div><p>The mill is closed, for now.</p></div><div id=comments>{comments}</div></body>") == "The mill is closed, for now."
+
+
 def test_replies_hang_on_the_message_they_quote(spark):
     # Made-up mails.
     mails = spark.createDataFrame([(1, 1, "a", "Shall we?"), (2, 2, "b", "Yes.\nA wrote:\n> Shall we?"), (3, 3, "a", "Good.\n> Yes.\n>> Shall we?"), (4, 4, "c", None)],
