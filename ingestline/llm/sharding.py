@@ -1,9 +1,9 @@
 """Spread documents over shards of equal row counts that keep linked documents together.
 
 Balanced label propagation: in each pass a linked document moves to the shard that holds most of
-its neighbours, as long as that shard has room for linked documents.  Documents without links
-are indifferent and fill what is left.  Everything is a join or an aggregate on narrow rows; the driver sees one
-row per shard.
+its neighbours, as long as that shard has room for linked documents.  A group that finds its shard full leaves it
+for the next best, unless it is large itself.  Documents without links are indifferent and fill what is left.
+Everything is a join or an aggregate on narrow rows; the driver sees one row per shard.
 """
 
 from __future__ import annotations
@@ -16,17 +16,24 @@ from ingestline.plans.workspace import shared_folder
 SHARDS = 8
 PASSES = 10
 BUCKET_ROWS = 20_000
+#: A group is large, and may be cut, if it has more than this part of a shard's rows.
+LARGE = 1 / 4
 
 
 def _propagate(linked: DataFrame, shards: int, room: int) -> DataFrame:
-    """Move rows (``row``, ``link``, ``shard``) towards their links' shards until none gains."""
+    """Move rows (``row``, ``link``, ``large``, ``shard``) towards their links' shards until none gains."""
     full: list[int] = []
     for _ in range(PASSES):
         # A link's shards are compared by its rows there; a hash settles ties, so that links spread evenly.
-        held = linked.groupBy("link", "shard").agg(F.count("*").alias("rows")).withColumn(
+        held = linked.groupBy("link", "large", "shard").agg(F.count("*").alias("rows")).withColumn(
             "weight", F.struct("rows", F.xxhash64("link", "shard").alias("tie")))
-        best = held.where(~F.col("shard").isin(full)).groupBy("link").agg(F.max(F.struct("weight", "shard")).alias("best"))
-        moves = held.join(best, "link").where("best.weight > weight").select("link", "shard", F.col("best.shard").alias("to"), "rows")
+        closed, free = F.col("shard").isin(full), [s for s in range(shards) if s not in full]
+        best = held.groupBy("link").agg(F.max(F.when(~closed, F.struct("weight", "shard"))).alias("best"), F.count("*").alias("parts"))
+        # Where a small group is cut and has rows in a full shard, the others cannot join them, so they leave.
+        leaves = closed & ~F.col("large") & (F.col("parts") > 1) & F.lit(bool(free))
+        anywhere = F.element_at(F.array(*map(F.lit, free or [0])), (F.pmod(F.xxhash64("link"), F.lit(len(free) or 1)) + 1).cast("int"))
+        moves = held.join(best, "link").where((F.col("best.weight") > F.col("weight")) | leaves).select(
+            "link", "shard", F.coalesce("best.shard", anywhere).alias("to"), "rows")
         flow = (moves.select(F.col("to").alias("shard"), F.lit(0).alias("stay"), F.col("rows").alias("come"), F.lit(0).alias("go"))
                 .unionByName(moves.select("shard", F.lit(0).alias("stay"), F.lit(0).alias("come"), F.col("rows").alias("go")))
                 .unionByName(held.select("shard", F.col("rows").alias("stay"), F.lit(0).alias("come"), F.lit(0).alias("go")))
@@ -37,17 +44,18 @@ def _propagate(linked: DataFrame, shards: int, room: int) -> DataFrame:
         quota = {f["shard"]: min(1.0, max(0.0, room - f["now"]) / f["come"]) if f["come"] else 1.0 for f in flow}
         full = sorted({*full, *(shard for shard, share in quota.items() if share < 1.0)})
         share = F.element_at(F.create_map(*(F.lit(x) for pair in quota.items() for x in pair)), F.col("to"))
-        admitted = F.pmod(F.xxhash64("row", "link"), F.lit(1_000_000)) < share * 1_000_000
+        one = F.when(F.col("large"), F.xxhash64("row", "link")).otherwise(F.xxhash64("link", "to"))
+        admitted = F.pmod(one, F.lit(1_000_000)) < share * 1_000_000
         linked = linked.join(moves.drop("rows"), ["link", "shard"], "left").select(
-            "row", "link", F.when(F.col("to").isNotNull() & admitted, F.col("to")).otherwise(F.col("shard")).alias("shard")).checkpoint()
+            "row", "link", "large", F.when(F.col("to").isNotNull() & admitted, F.col("to")).otherwise(F.col("shard")).alias("shard")).checkpoint()
     return linked
 
 
 def _numbered(rows: DataFrame, buckets: int) -> DataFrame:
-    """Number the rows of each shard from 0, linked ones first, without sorting a shard in one task."""
+    """Number the rows of each shard from 0, the ``loose`` ones last, without sorting a shard in one task."""
     rows = rows.withColumn("bucket", F.pmod(F.xxhash64("row"), F.lit(buckets)))
-    keys = ["shard", "alone", "bucket"]
-    before = Window.partitionBy("shard").orderBy("alone", "bucket").rowsBetween(Window.unboundedPreceding, -1)
+    keys = ["shard", "loose", "bucket"]
+    before = Window.partitionBy("shard").orderBy("loose", "bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = rows.groupBy(*keys).count().withColumn("start", F.coalesce(F.sum("count").over(before), F.lit(0))).drop("count")
     number = F.row_number().over(Window.partitionBy(*keys).orderBy("row", "doc_id"))
     return rows.withColumn("number", number).join(starts, keys).withColumn("number", F.col("start") + F.col("number") - 1)
@@ -70,11 +78,13 @@ def assign_shards(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text"
     rows = docs.select(F.col(doc_id).alias("doc_id"), (F.octet_length(value) + 1).cast("long").alias("size"), F.crc32(value).alias("text_crc32"),
                        F.xxhash64(value).alias("link"), F.xxhash64(F.col(doc_id), value).alias("row")).checkpoint()
     total = rows.count()
-    linked = rows.groupBy("link").count().where("count > 1").select("link")
+    room = -(-total // shards)
+    linked = rows.groupBy("link").count().where("count > 1").select("link", (F.col("count") > LARGE * room).alias("large"))
     start = F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int").alias("shard")
-    members = rows.join(linked, "link", "left_semi").select("row", "link", start).distinct()
-    placed = _propagate(members, shards, -(-total // shards)).select("row", F.col("shard").alias("chosen"))
-    rows = (rows.join(placed, "row", "left").withColumn("alone", F.col("chosen").isNull())
+    members = rows.join(linked, "link").select("row", "link", "large", start).distinct()
+    placed = _propagate(members, shards, room).select("row", F.col("shard").alias("chosen"), F.col("large").cast("int").alias("loose"))
+    # What a shard has too much is taken from rows without links first, then from large groups.
+    rows = (rows.join(placed, "row", "left").withColumn("loose", F.coalesce("loose", F.lit(2)))
             .withColumn("shard", F.coalesce("chosen", start)).drop("chosen", "link"))
 
     numbered = _numbered(rows, total // BUCKET_ROWS + 1).checkpoint()

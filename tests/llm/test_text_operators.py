@@ -73,6 +73,15 @@ def test_shards_have_equal_counts_and_gapless_slots(docs):
     assert sorted(map(len, slots)) == [2, 3, 3] and all(s == list(range(len(s))) for s in slots)
 
 
+def test_a_large_group_does_not_cut_small_ones(spark):
+    texts = ["same"] * 13_000 + [f"pair {i // 2}" for i in range(8_000)] + [f"single {i}" for i in range(19_000)]
+    rows = assign_shards(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    shard = {r.doc_id: r.shard for r in rows}
+    assert len(shard) == 40_000 and {list(shard.values()).count(s) for s in range(8)} == {5_000}
+    assert sum(shard[i] != shard[i + 1] for i in range(13_000, 21_000, 2)) == 0
+    assert len({shard[i] for i in range(13_000)}) < 8
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     page = "<p>" + "ä" * 60
     pages = spark.createDataFrame([(1, "http://a/ b", page), (2, None, page), (3, "http://c", None)], "page_id long, url string, html string")
