@@ -137,7 +137,14 @@ def identify_language(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "t
                     "confidence", "kept"))
 
 
-def drop_unidentified(docs: DataFrame, *, doc_id: str = "doc_id", **evidence) -> DataFrame:
-    """The rows of ``docs`` whose language can be told, with all their columns."""
-    rejected = identify_language(docs, doc_id=doc_id, **evidence).where("not kept").select(F.col("doc_id").alias("_id"))
-    return docs.join(rejected, docs[doc_id].eqNullSafe(rejected["_id"]), "left_anti")
+def drop_unidentified(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", declared: str = "lang",
+                      host: Column | None = None, suffix: Column | None = None) -> DataFrame:
+    """The rows of ``docs`` whose language can be told, with all their columns.
+
+    Each row is judged by its own text and evidence, also where ids are null or repeat.
+    """
+    # All that the decision rests on, so rows with equal keys are judged alike.
+    parts = [F.col(doc_id), F.sha2(F.col(text).cast("binary"), 256), F.col(declared), *(c for c in (host, suffix) if c is not None)]
+    keyed = docs.withColumn("_judged", F.struct(*(part.alias(f"part{i}") for i, part in enumerate(parts))))
+    rejected = identify_language(keyed, doc_id="_judged", text=text, declared=declared, host=host, suffix=suffix).where("not kept")
+    return keyed.join(rejected.select(F.col("doc_id").alias("_judged")).distinct(), "_judged", "left_anti").drop("_judged")

@@ -7,7 +7,7 @@ import pytest
 from ingestline.llm.benchmark_overlap import find_overlap
 from ingestline.llm.byte_bpe import Tokenizer
 from ingestline.llm.exact_copies import drop_exact_copies, find_exact_copies
-from ingestline.llm.language import identify_language
+from ingestline.llm.language import drop_unidentified, identify_language
 from ingestline.llm.near_copies import find_near_copies
 from ingestline.llm.page_text import main_text
 from ingestline.llm.quotations import build_conversations
@@ -153,3 +153,10 @@ def test_short_notes_alone_are_enough_to_tell_languages(spark):
     rows = [(i, ["the old house", "das alte Haus"][i % 2], ["en", "de"][i % 2]) for i in range(20)]
     got = identify_language(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
     assert {r.doc_id: r.language for r in got} == {i: lang for i, _, lang in rows}
+
+
+def test_a_rejected_text_takes_no_other_row_with_it(spark):
+    rows = [(None, "the old house and the garden", "en"), (None, "", "en"), (None, None, None), (1, "das alte Haus und der Garten", "de"), (1, "123", "de")]
+    docs = spark.createDataFrame(rows * 10, "doc_id long, text string, lang string")
+    got = drop_unidentified(docs)
+    assert got.columns == docs.columns and sorted(r.text for r in got.collect()) == [rows[3][1]] * 10 + [rows[0][1]] * 10
