@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ingestline.llm.benchmark_overlap import find_overlap
 from ingestline.llm.byte_bpe import Tokenizer
+from ingestline.llm.centroids import cluster_vectors
 from ingestline.llm.exact_copies import find_exact_copies
 from ingestline.llm.language import identify_language
 from ingestline.llm.near_copies import find_near_copies
+from ingestline.llm.near_vectors import link_near_vectors
 from ingestline.llm.page_text import extract_text
 from ingestline.llm.repeats import remove_repeats
 from ingestline.llm.sharding import assign_shards
@@ -86,3 +88,14 @@ def page_languages(spark: SparkSession, folder: str) -> DataFrame:
         host.alias("host"), F.substring_index(host, ".", -1).alias("suffix"))
     found = identify_language(pages, doc_id="page_id", host=F.col("host"), suffix=F.col("suffix"))
     return found.withColumnRenamed("doc_id", "page_id")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of each embedding, its distance to the centroid, and how tight the clusters are."""
+    found = cluster_vectors(_table(spark, folder, "embeddings").select("vec_id", "embedding"))
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Which embeddings of a label are near copies of each other, and which one of them stays."""
+    return link_near_vectors(_table(spark, folder, "embeddings").select("vec_id", "embedding", "label"))
