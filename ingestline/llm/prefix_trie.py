@@ -95,9 +95,12 @@ def build_prefix_trie(turns: DataFrame, *, last_links: int = LAST_LINKS) -> Data
     """
     spark = turns.sparkSession
     folder = run_folder(spark, "prefix-trie")
-    turn = [F.xxhash64(F.lit(seed), "position", "role", "text") for seed in (1, 2)]
-    said = turns.where("position is not null").select("conv_id", "position", F.octet_length("text").cast("long").alias("bytes"), turn[0].alias("h1"), turn[1].alias("h2"))
-    # Turns hashed with their positions and combined by exclusive or: 128 bits that name a prefix.
+    # From here on a turn is its size and two hashes of its place, role and text.
+    turn = [F.xxhash64(F.lit(seed), "position", "role", "text").alias(f"h{seed}") for seed in (1, 2)]
+    turns.select("conv_id", "position", F.octet_length("text").cast("long").alias("bytes"), *turn).write.parquet(f"{folder}/turns")
+    turns = spark.read.parquet(f"{folder}/turns")
+    said = turns.where("position is not null")
+    # Combined by exclusive or, the hashes of a conversation's first turns name their prefix in 128 bits.
     paths = running_totals(said, ["conv_id"], F.floor(F.col("position") / PART_TURNS), [F.col("position")], {"k1": F.col("h1"), "k2": F.col("h2")}, xor=True)
     deeper = paths.select(
         "conv_id", F.struct(F.col("position").cast("long").alias("depth"), "k1", "k2").alias("key"), "bytes",
