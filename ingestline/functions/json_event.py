@@ -26,3 +26,15 @@ def parse_payload(text: Column | str, wire_schema: T.StructType) -> Column:
         parse_schema(wire_schema),
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN},
     )
+
+
+def is_one_value(text: Column | str) -> Column:
+    """Whether a text is blank or exactly one JSON value; false for null.
+
+    Spark's JSON parser stops at the end of the first value, so it would drop a
+    second object in the same payload without a trace.  Here the text has to stand
+    as the first of two array items.
+    """
+    col = F.col(text) if isinstance(text, str) else text
+    items = F.json_array_length(F.concat(F.lit("["), col, F.lit(",0]")))
+    return F.coalesce(col.rlike(r"^\s*\z") | (items == 2), F.lit(False))

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from ingestline.functions.json_event import parse_payload
+from ingestline.functions.json_event import is_one_value, parse_payload
 from ingestline.functions.payload import payload_text
 from ingestline.functions.times import iso_instant, whole_second_delay
 from ingestline.operators.routing import route_column
@@ -32,10 +32,16 @@ def parse_events(decoded: DataFrame, keys: Sequence[str] = ("partition", "offset
 
     The struct is flattened with ``inline(array(...))`` rather than ``s.*`` so the
     JSON parser runs once per row even when later filters read several fields;
-    a null payload still yields its row of nulls.
+    a null payload still yields its row of nulls.  Text after the object makes the
+    whole payload corrupt.
     """
     parsed = parse_payload(payload, contract.wire_schema)
-    return decoded.select(*keys, *carry, F.inline(F.array(parsed)))
+    fields = [f.name for f in contract.wire_schema.fields]
+    rows = decoded.select(*keys, *carry, F.col(payload).alias("_text"), is_one_value(payload).alias("_single"),
+                          F.inline(F.array(parsed)))
+    corrupt = F.when(F.col("_single"), F.col(CORRUPT_COLUMN)).otherwise(F.col("_text"))
+    return rows.select(*keys, *carry, *(F.when(F.col("_single"), F.col(f)).alias(f) for f in fields),
+                       corrupt.alias(CORRUPT_COLUMN))
 
 
 def with_event_time(parsed: DataFrame, contract: EventContract = DEFAULT_CONTRACT,

@@ -12,6 +12,9 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ingestline.functions.times import iso_instant
 
+#: Records of one query that a task sorts at most, restarts aside.
+BATCHES_PER_RANGE = 100_000
+
 
 def distinct_records(progress: DataFrame) -> DataFrame:
     """One row per (query, run, batch): logged copies collapse."""
@@ -43,12 +46,14 @@ def progress_metrics(progress: DataFrame) -> DataFrame:
     )
 
 
-def lag_trend(progress: DataFrame) -> DataFrame:
+def lag_trend(progress: DataFrame, batches_per_range: int = BATCHES_PER_RANGE) -> DataFrame:
     """Per query, lag change from the previous record, labelled by direction.
 
     Records are ordered by batch id, batch start time and run id inside each
     query; queries never compare with one another.  The first record of a
-    query is the baseline with change 0.
+    query is the baseline with change 0.  A long history is cut into ranges of
+    batch ids that are sorted apart; each range takes the last lag before it
+    from a table with one row per range.
     """
     recs = distinct_records(progress).select(
         F.col("id").alias("query_id"),
@@ -57,13 +62,18 @@ def lag_trend(progress: DataFrame) -> DataFrame:
         "timestamp",
         iso_instant("timestamp").alias("_started"),
         consumer_lag().alias("lag"),
+        F.floor(F.col("batchId") / batches_per_range).alias("_range"),
     )
-    w = Window.partitionBy("query_id").orderBy("batch_id", "_started", "timestamp", "run_id")
-    prev = F.lag("lag").over(w)
-    change = F.when(prev.isNull(), F.lit(0.0)).otherwise(F.col("lag") - prev)
-    out = recs.withColumn("change", change).withColumn("_first", prev.isNull())
+    order = ["batch_id", "_started", "timestamp", "run_id"]
+    inside = F.lag("lag").over(Window.partitionBy("query_id", "_range").orderBy(*order))
+    ends = recs.groupBy("query_id", "_range").agg(F.max_by("lag", F.struct(*order)).alias("_last"))
+    before = F.lag("_last").over(Window.partitionBy("query_id").orderBy("_range"))
+    borders = ends.select("query_id", "_range", before.alias("_before"))
+    prev = F.coalesce("_inside", "_before")
+    out = recs.withColumn("_inside", inside).join(borders, ["query_id", "_range"]).withColumn(
+        "change", F.coalesce(F.col("lag") - prev, F.lit(0.0)))
     trend = (
-        F.when(F.col("_first"), F.lit("baseline"))
+        F.when(prev.isNull(), F.lit("baseline"))
         .when(F.col("change") > 0, F.lit("increasing"))
         .when(F.col("change") < 0, F.lit("decreasing"))
         .otherwise(F.lit("flat"))

@@ -25,7 +25,7 @@ from ingestline.plans.tables import (
     UPLOAD_LINES,
     load,
 )
-from ingestline.plans.workspace import run_folder
+from ingestline.plans.workspace import shared_folder
 from ingestline.settings import DEFAULT_CONTRACT, EventContract
 from ingestline.sources.topic_table import subscribe
 
@@ -209,7 +209,8 @@ def expected_stream_windows(spark: SparkSession, folder: str,
 
 def batch_backfill(spark: SparkSession, folder: str, start: str = "2026-03-02 08:00:00",
                    end: str = "2026-03-02 10:00:00", out_root: str | None = None) -> DataFrame:
-    root = out_root or run_folder(spark, "backfill")
+    """Records per route of a range of arrival time, whose outputs are written again and replace the earlier ones."""
+    root = out_root or f"{shared_folder(spark)}/backfill"
     return backfill(load(spark, folder, TOPIC_RECORDS), root, start, end)
 
 

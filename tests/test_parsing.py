@@ -36,6 +36,13 @@ def test_non_objects_are_corrupt_with_all_fields_null(spark, text):
     assert all(r[c] is None for c in ("user_id", "event", "value", "category", "metadata"))
 
 
+@pytest.mark.parametrize("after", [' xx', ' {"user_id": "u2"}', ', {"user_id": "u2"}', "}", "]", ' "more"'])
+def test_text_after_the_object_makes_the_whole_payload_corrupt(spark, after):
+    text = '{"user_id": "u1", "metadata": {"source": "} {"}}' + after
+    r = parsed(spark, [text])[0]
+    assert r.corrupt_record == text and r.user_id is None and r.metadata is None
+
+
 @pytest.mark.parametrize("text", [None, "", "   "])
 def test_null_empty_and_blank_payloads_give_all_nulls(spark, text):
     r = parsed(spark, [text])[0]
