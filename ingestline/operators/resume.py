@@ -7,22 +7,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, functions as F
 
-SINKS = ("raw", "invalid", "dead_letter", "aggregated")
+from ingestline.sources.topic_table import DataLossError
 
+SINKS = ("raw", "invalid", "dead_letter", "aggregated")
 
-def resume_offsets(records: DataFrame, commits: DataFrame,
-                   sinks: Sequence[str] = SINKS) -> DataFrame:
-    """Per sink, topic and partition: where a restart reads from, and how much it reads.
 
-    The resume offset is the end offset of the sink's latest commit for the
-    partition (latest ``committed_at``, ties to the larger offset).  With no
-    commit, or a commit outside the retained range [first, last + 1], the sink
-    restarts at the first retained offset: the loss is tolerated, not fatal.
+def resume_offsets(records: DataFrame, commits: DataFrame, sinks: Sequence[str] = SINKS,
+                   fail_on_data_loss: bool = False) -> DataFrame:
+    """Per sink, topic and partition: the offset a restart reads from.
 
-    ``records_read`` counts the partition's records at or after the resume
-    offset.  All sinks are counted in one pass over the records: the resume
-    offsets are pivoted to one row per partition (bounded by the partition
-    count) and joined once, so no record is repeated per sink.
+    That is the end offset of the sink's latest commit for the partition (latest
+    ``committed_at``, ties to the larger offset).  With no commit, or one outside the
+    retained range [first, last + 1], the sink restarts at the first retained offset.
+    ``fail_on_data_loss`` makes a commit below that range an error instead.
     """
     bounds = records.groupBy("topic", "partition").agg(
         F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset")
@@ -35,25 +32,14 @@ def resume_offsets(records: DataFrame, commits: DataFrame,
         "first_offset", "last_offset",
     )
     joined = grid.join(latest, ["sink", "topic", "partition"], "left")
-    c = F.col("committed")
-    resume = F.when(
-        c.isNull() | (c < F.col("first_offset")) | (c > F.col("last_offset") + 1),
-        F.col("first_offset"),
-    ).otherwise(c)
-    resumes = joined.select("sink", "topic", "partition", resume.alias("resume_offset"))
-
-    wide = resumes.groupBy("topic", "partition").pivot("sink", list(sinks)).agg(
-        F.first("resume_offset")
-    )
-    counted = records.select("topic", "partition", "offset").join(
-        wide, ["topic", "partition"]
-    ).groupBy("topic", "partition").agg(
-        *[F.count(F.when(F.col("offset") >= F.col(s), F.lit(1))).alias(s) for s in sinks]
-    )
-    reads = counted.unpivot(["topic", "partition"], list(sinks), "sink", "records_read")
-    return resumes.join(reads, ["sink", "topic", "partition"]).select(
-        "sink", "topic", "partition", "resume_offset", F.col("records_read").cast("long")
-    )
+    if fail_on_data_loss:
+        lost = joined.filter("committed < first_offset").first()
+        if lost:
+            raise DataLossError(f"{lost['sink']} had read {lost['topic']}-{lost['partition']} up to {lost['committed']}, "
+                                f"but records below {lost['first_offset']} were removed")
+    retained = F.col("committed").between(F.col("first_offset"), F.col("last_offset") + 1)
+    return joined.select("sink", "topic", "partition",
+                         F.when(retained, F.col("committed")).otherwise(F.col("first_offset")).alias("resume_offset"))
 
 
 def starting_offsets_json(resumes: DataFrame, sink: str) -> str:

@@ -15,11 +15,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ingestline.operators import parsing, progress, quality, routing, traffic, windows
 from ingestline.operators.generate import synthetic_payloads
 from ingestline.operators.nulls import inject_nulls
-from ingestline.operators.resume import resume_offsets
 from ingestline.plans import watermark_replay
 from ingestline.plans.backfill import backfill
 from ingestline.plans.tables import (
-    OFFSET_COMMITS,
     QUERY_PROGRESS,
     TOPIC_RECORDS,
     UPLOAD_LINES,
@@ -214,10 +212,6 @@ def batch_backfill(spark: SparkSession, folder: str, start: str = "2026-03-02 08
     return backfill(load(spark, folder, TOPIC_RECORDS), root, start, end)
 
 
-def stream_resume(spark: SparkSession, folder: str) -> DataFrame:
-    return resume_offsets(load(spark, folder, TOPIC_RECORDS), load(spark, folder, OFFSET_COMMITS))
-
-
 def synthetic_events(spark: SparkSession, folder: str, topic: str = TOPIC, seed: int = 0,
                      null_probability: float = 0.05) -> DataFrame:
     """A synthetic twin of the topic: one generated payload per record, same keys and arrivals.

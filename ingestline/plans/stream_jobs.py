@@ -10,11 +10,12 @@ advances the way a stream that polls once a minute would see it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ingestline.operators.parsing import prepare_events
-from ingestline.plans.tables import QUERY_PROGRESS, TOPIC_RECORDS, UPLOAD_LINES, load, table_path
+from ingestline.operators.resume import resume_offsets
+from ingestline.plans.tables import OFFSET_COMMITS, QUERY_PROGRESS, TOPIC_RECORDS, UPLOAD_COMMITS, UPLOAD_LINES, load, table_path
 from ingestline.plans.workspace import run_folder
 from ingestline.settings import AGGREGATE_SCHEMA, DEFAULT_CONTRACT, EVENT_SCHEMA, ROUTE_ON_TIME, EventContract
 from ingestline.sources.replay import (
@@ -30,6 +31,7 @@ from ingestline.streaming.aggregate import STATE_PARTITIONS, start_aggregated_ou
 from ingestline.streaming.batches import start_batch_audit
 from ingestline.streaming.job import (
     OUTPUTS,
+    READERS,
     JobFolders,
     drain,
     landed_schema,
@@ -37,6 +39,7 @@ from ingestline.streaming.job import (
     start_aggregate_from_records,
 )
 from ingestline.streaming.lag_monitor import lag_alert_stream
+from ingestline.streaming.restart import restart_from_files, restart_from_offsets
 from ingestline.streaming.sinks import start_file_sink
 
 INTAKE_CAP = 1000
@@ -151,6 +154,37 @@ def stream_windowed_metrics(spark: SparkSession, folder: str, contract: EventCon
     return read_output(spark, JobFolders(root), "aggregated")
 
 
+# -- restarts ---------------------------------------------------------------------------------
+
+def stream_resume(spark: SparkSession, folder: str, root: str | None = None, fail_on_data_loss: bool = False) -> DataFrame:
+    """Restart the four outputs, each from its own committed offsets; what each read of every topic partition."""
+    positions = resume_offsets(load(spark, folder, TOPIC_RECORDS), load(spark, folder, OFFSET_COMMITS), fail_on_data_loss=fail_on_data_loss)
+    stream = stream_records(spark, table_path(folder, TOPIC_RECORDS))
+    folders = restart_from_offsets(stream, positions, root or run_folder(spark, "resume"))
+    landed = spark.read.schema("topic string, partition int, readers array<string>").parquet(folders.landing)
+    reads = landed.select("topic", "partition", F.explode(READERS).alias("sink")).groupBy("sink", "topic", "partition").agg(F.count("*").alias("records_read"))
+    return positions.join(reads, ["sink", "topic", "partition"], "left").select(
+        "sink", "topic", "partition", "resume_offset", F.coalesce("records_read", F.lit(0)).alias("records_read"))
+
+
+def upload_resume(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Restart the upload stream without the files it had committed; where it went on in each folder."""
+    committed = load(spark, folder, UPLOAD_COMMITS)
+    lines = stream_upload_lines(spark, table_path(folder, UPLOAD_LINES))
+    folders = restart_from_files(lines, committed, root or run_folder(spark, "upload-resume"))
+    landed = spark.read.schema("file_path string, ingest_timestamp timestamp").parquet(folders.landing)
+
+    def parent(path: str) -> Column:
+        return F.regexp_extract(path, "^(.*)/[^/]*$", 1).alias("folder")
+
+    read = landed.groupBy("file_path").agg(F.count("*").alias("lines"), F.min("ingest_timestamp").alias("first")).groupBy(parent("file_path")).agg(
+        F.count("*").alias("files_to_read"), F.sum("lines").alias("lines_to_read"), F.min("first").alias("resume_at"))
+    done = committed.select("file_path").distinct().groupBy(parent("file_path")).agg(F.count("*").alias("committed_files"))
+    uploads = load(spark, folder, UPLOAD_LINES).select(parent("file_path")).distinct()
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("committed_files", "files_to_read", "lines_to_read")]
+    return uploads.join(done, "folder", "left").join(read, "folder", "left").select("folder", *counts, "resume_at")
+
+
 # -- intake cap -------------------------------------------------------------------------------
 
 def stream_rate_limited(spark: SparkSession, folder: str, cap: int = INTAKE_CAP) -> DataFrame:

@@ -11,6 +11,7 @@ TOPIC_RECORDS = "event_messages"
 UPLOAD_LINES = "upload_lines"
 QUERY_PROGRESS = "query_progress"
 OFFSET_COMMITS = "offset_commits"
+UPLOAD_COMMITS = "upload_commits"
 
 
 def table_path(folder: str, name: str) -> str:

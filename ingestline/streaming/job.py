@@ -37,6 +37,8 @@ from ingestline.streaming.aggregate import start_aggregated_output
 from ingestline.streaming.sinks import start_file_sink
 
 OUTPUTS = ("raw", "invalid", "dead_letter", "aggregated")
+#: A landed row may name, in this column, the only outputs that it is for.
+READERS = "readers"
 POLL_SECONDS = 0.2
 
 
@@ -111,24 +113,20 @@ def start_outputs(landed: DataFrame, folders: JobFolders,
                   trigger: Mapping | None = None,
                   outputs: Sequence[str] = OUTPUTS) -> list[StreamingQuery]:
     """Start the fan-out queries over the landing stream."""
-    events = landed.select(*EVENT_COLUMNS, "route")
-    route = F.col("route")
-    branches = {
-        "raw": events,
-        "invalid": events.filter(route == ROUTE_INVALID),
-        "dead_letter": events.filter(route == ROUTE_LATE),
-    }
+    routes = {"invalid": ROUTE_INVALID, "dead_letter": ROUTE_LATE, "aggregated": ROUTE_ON_TIME}
     started: list[StreamingQuery] = []
     try:
         for name in outputs:
+            rows = landed.filter(F.array_contains(READERS, name)) if READERS in landed.columns else landed
+            if name in routes:
+                rows = rows.filter(F.col("route") == routes[name])
+            rows = rows.select(*EVENT_COLUMNS)
             if name == "aggregated":
-                rows = events.filter(route == ROUTE_ON_TIME)
                 started.append(start_aggregated_output(
                     rows, folders.output(name), folders.checkpoint(name), contract, trigger))
             else:
-                started.append(start_file_sink(
-                    branches[name].drop("route"), folders.output(name),
-                    folders.checkpoint(name), "json", trigger, name))
+                started.append(start_file_sink(rows, folders.output(name), folders.checkpoint(name),
+                                               "json", trigger, name))
     except Exception:
         stop_all(started)
         raise
