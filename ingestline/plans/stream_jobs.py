@@ -10,6 +10,8 @@ advances the way a stream that polls once a minute would see it.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,7 +19,7 @@ from ingestline.operators.parsing import prepare_events
 from ingestline.operators.resume import resume_offsets
 from ingestline.plans.tables import OFFSET_COMMITS, QUERY_PROGRESS, TOPIC_RECORDS, UPLOAD_COMMITS, UPLOAD_LINES, load, table_path
 from ingestline.plans.workspace import run_folder
-from ingestline.settings import AGGREGATE_SCHEMA, DEFAULT_CONTRACT, EVENT_SCHEMA, ROUTE_ON_TIME, EventContract
+from ingestline.settings import DEFAULT_CONTRACT, ROUTE_ON_TIME, EventContract
 from ingestline.sources.replay import (
     SEGMENT,
     Replay,
@@ -27,7 +29,7 @@ from ingestline.sources.replay import (
 )
 from ingestline.sources.topic_table import RECORD_SCHEMA, stream_records, subscribe
 from ingestline.sources.uploads import stream_upload_lines
-from ingestline.streaming.aggregate import STATE_PARTITIONS, start_aggregated_output
+from ingestline.streaming.aggregate import STATE_PARTITIONS, read_open_windows, start_aggregated_output
 from ingestline.streaming.batches import start_batch_audit
 from ingestline.streaming.job import (
     OUTPUTS,
@@ -40,6 +42,7 @@ from ingestline.streaming.job import (
 )
 from ingestline.streaming.lag_monitor import lag_alert_stream
 from ingestline.streaming.restart import restart_from_files, restart_from_offsets
+from ingestline.streaming.retention import read_output, retain_outputs
 from ingestline.streaming.sinks import start_file_sink
 
 INTAKE_CAP = 1000
@@ -59,12 +62,6 @@ def capped_topic_replay(spark: SparkSession, folder: str, root: str, topic: str
     return Replay(spark, log, root, RECORD_SCHEMA)
 
 
-def read_output(spark: SparkSession, folders: JobFolders, name: str) -> DataFrame:
-    """An output folder read back with its declared schema."""
-    schema = AGGREGATE_SCHEMA if name == "aggregated" else EVENT_SCHEMA
-    return spark.read.schema(schema).json(folders.output(name))
-
-
 # -- the whole job ----------------------------------------------------------------------------
 
 def start_minute_aggregate(rows: DataFrame, root: str, contract: EventContract = DEFAULT_CONTRACT,
@@ -145,13 +142,27 @@ def sink_aggregated(spark: SparkSession, folder: str) -> DataFrame:
     return read_output(spark, folders, "aggregated")
 
 
-def stream_windowed_metrics(spark: SparkSession, folder: str, contract: EventContract = DEFAULT_CONTRACT,
-                            state_partitions: int = STATE_PARTITIONS) -> DataFrame:
-    """Closed windows of the streaming aggregate alone, fed one arrival minute per micro-batch."""
+def _run_aggregate(spark: SparkSession, folder: str, contract: EventContract, state_partitions: int = STATE_PARTITIONS) -> JobFolders:
     root = run_folder(spark, "aggregate")
     events = prepare_events(_topic(spark, folder, "events"), TOPIC_KEYS, contract)
     drain([start_minute_aggregate(events, root, contract, state_partitions)])
-    return read_output(spark, JobFolders(root), "aggregated")
+    return JobFolders(root)
+
+
+def stream_windowed_metrics(spark: SparkSession, folder: str, contract: EventContract = DEFAULT_CONTRACT,
+                            state_partitions: int = STATE_PARTITIONS) -> DataFrame:
+    """Closed windows of the streaming aggregate alone, fed one arrival minute per micro-batch."""
+    return read_output(spark, _run_aggregate(spark, folder, contract, state_partitions), "aggregated")
+
+
+def open_windows(spark: SparkSession, folder: str, contract: EventContract = DEFAULT_CONTRACT) -> DataFrame:
+    """The windows that the same aggregate still holds when it stops at the end of the topic."""
+    return read_open_windows(spark, _run_aggregate(spark, folder, contract).checkpoint("aggregated"), contract)
+
+
+def output_retention(spark: SparkSession, folder: str, cutoff: datetime = datetime(2026, 3, 2, 9)) -> DataFrame:
+    """Run the job, archive the hours before the cutoff and merge the rest; where each hour's rows are then."""
+    return retain_outputs(spark, run_topic_job(spark, folder).root, cutoff)
 
 
 # -- restarts ---------------------------------------------------------------------------------

@@ -26,11 +26,16 @@ def _versions(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def committed_versions(spark: SparkSession, path: str) -> list[str]:
+    """The folders of all committed versions, oldest first: one for each run."""
+    versions = _versions(spark, path)
+    return [row["folder"] for row in versions.orderBy("number", "folder").collect()] if versions else []
+
+
 def current_version(spark: SparkSession, path: str) -> str | None:
     """The folder of the newest committed version, if there is one."""
-    versions = _versions(spark, path)
-    newest = versions and versions.orderBy(F.desc("number"), "folder").first()
-    return newest["folder"] if newest else None
+    folders = committed_versions(spark, path)
+    return folders[-1] if folders else None
 
 
 def commit_version(spark: SparkSession, path: str, folder: str) -> None:

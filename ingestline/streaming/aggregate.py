@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ingestline.operators.windows import windowed_metrics
@@ -73,3 +73,14 @@ def start_aggregated_output(rows: DataFrame, path: str, checkpoint: str,
     with aggregate_settings(rows.sparkSession, state_partitions):
         return start_file_sink(agg, path, checkpoint, "json", trigger, name,
                                files_per_batch=files_per_batch)
+
+
+def read_open_windows(spark: SparkSession, checkpoint: str, contract: EventContract = DEFAULT_CONTRACT) -> DataFrame:
+    """The windows that a stopped aggregate still holds, with their totals so far, read from its saved state.
+
+    No output has them yet.  Reading changes nothing, so the query can go on from the same checkpoint.
+    """
+    state = spark.read.format("statestore").load(checkpoint)
+    total, count = F.col("value.sum"), F.col("value.count")
+    return state.select("key.window", *(f"key.{name}" for name in contract.keys), total.alias("total_value"), count.alias("event_count"),
+                        (total / count).alias("average_value"))

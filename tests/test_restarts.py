@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from ingestline.operators.resume import resume_offsets
-from ingestline.plans.stream_jobs import read_output
 from ingestline.sources.topic_table import RECORD_SCHEMA, DataLossError, stream_records
+from ingestline.sources.versions import committed_versions
 from ingestline.sources.uploads import LINE_SCHEMA, stream_upload_lines
-from ingestline.streaming.job import OUTPUTS, JobFolders, run_ingest_job, stop_all
+from ingestline.streaming.job import JobFolders, run_ingest_job, stop_all
 from ingestline.streaming.restart import restart_from_files, restart_from_offsets
+from ingestline.streaming.retention import merged_files, read_archive, read_output, retain_outputs
 from records import at, event, iso, payload
 
 COMMITS = "sink string, topic string, partition int, end_offset long, committed_at timestamp"
@@ -101,3 +102,30 @@ def test_committed_upload_files_are_not_read_again(spark, tmp_path):
         assert _values(spark, folders, "raw") == expected
         write(("/in/c", 1, 5))
         committed = spark.createDataFrame([("/in/c",)], "file_path string")
+
+
+def test_retention_archives_old_hours_and_the_job_goes_on(spark, tmp_path):
+    topic, root = f"{tmp_path}/topic", f"{tmp_path}/job"
+
+    def run():
+        run_ingest_job(stream_records(spark, topic, 1), root, trigger={"availableNow": True})
+
+    def report():
+        return sorted((r.output, r.hour.hour, r.archived, r.records) for r in retain_outputs(spark, root, at(3600)).collect())
+
+    for minute in (0, 1, 61, 62, 63):  # from noon on
+        _append(spark, topic, [(minute, 60 * minute, {"user_id": None, "metadata": None} if minute == 61 else {})])
+    run()
+    expected = [("aggregated", 12, True, 2), ("invalid", 13, False, 1), ("raw", 12, True, 2), ("raw", 13, False, 3)]
+    assert report() == expected
+    folders, kept = JobFolders(root), committed_versions(spark, f"{root}/retention")
+    assert report() == expected and committed_versions(spark, f"{root}/retention") == kept  # nothing left to do
+    assert len(merged_files(spark, root, "raw")) > len(read_output(spark, folders, "raw").inputFiles()) == 1
+    assert read_output(spark, folders, "invalid").first().metadata is None
+
+    _append(spark, topic, [(64, 60 * 64, {}), (200, 60 * 200, {})])
+    run()
+    assert _values(spark, folders, "raw") == [61, 62, 63, 64, 200]
+    assert sorted(r.value for r in read_archive(spark, root, "raw").collect()) == [0, 1]
+    assert sorted(r.total_value for r in read_output(spark, folders, "aggregated").collect()) == [62, 63, 64]
+    assert len(report()) == 6 and len(read_archive(spark, root, "raw").collect()) == 2

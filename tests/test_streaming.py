@@ -8,11 +8,13 @@ import threading
 import pytest
 from pyspark.sql import Window, functions as F, types as T
 
+from ingestline.operators.parsing import prepare_events
 from ingestline.plans import jobs, stream_jobs
 from ingestline.plans import watermark_replay
 from ingestline.plans.workspace import run_folder
 from ingestline.sources.replay import SEGMENT, Replay, offset_cap_segments, write_segment_log
 from ingestline.sources.topic_table import RECORD_SCHEMA
+from ingestline.streaming.aggregate import read_open_windows
 from ingestline.streaming.job import (
     JobFolders,
     await_queries,
@@ -66,6 +68,24 @@ def test_aggregate_alone_and_restarted_gives_the_same_windows(spark, stored_topi
     assert _windows(stream_jobs.aggregate_state_recovery(spark, stored_topic)) == CLOSED
 
 
+def test_open_windows_come_from_the_saved_state_and_leave_it_as_it_is(spark, stored_topic):
+    held = stream_jobs.open_windows(spark, stored_topic)
+    assert _windows(held) == {(6, 50, 1, 50.0)}
+    kept = jobs.stream_watermark_drop(spark, stored_topic).filter("not dropped").count()
+    assert kept == sum(count for _, _, count, _ in CLOSED) + held.agg(F.sum("event_count")).first()[0]
+
+    root = run_folder(spark, "open-windows")
+
+    def run(rows, mode):
+        events = prepare_events(records(spark, *zip(*[(p, at(s)) for p, s in rows])), ("partition", "offset"))
+        drain([stream_jobs.start_minute_aggregate(events, root, mode=mode)])
+        return read_open_windows(spark, JobFolders(root).checkpoint("aggregated"))
+
+    assert _windows(run([(event(value=2, timestamp=iso(5)), 6)], "errorifexists")) == {(0, 2, 1, 2.0)}
+    assert _windows(run([(event(value=3, timestamp=iso(59)), 61), (event(value=1, timestamp=iso(300)), 301)], "append")) == {(5, 1, 1, 1.0)}
+    assert _windows(stream_jobs.read_output(spark, JobFolders(root), "aggregated")) == {(0, 5, 2, 2.5)}
+
+
 def test_job_starts_at_the_given_offsets(spark, stored_topic):
     folders = stream_jobs.run_topic_job(spark, stored_topic, outputs=(), starting_offsets='{"events": {"0": 5}}')
     assert {r.offset for r in spark.read.parquet(folders.landing).collect()} == {5, 6, 7}
