@@ -26,6 +26,11 @@ FURNITURE = frozenset("aside button dialog footer form header menu nav".split())
 FURNITURE_WORDS = frozenset("""ad ads adsense advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo
     cookie cookies disqus footer form header menu modal nav navbar navigation newsletter notice pagination popup promo related respond
     search share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
+#: Words that also name parts of an article ("related-work", "share-price"): there, links and length decide.
+VAGUE_WORDS = frozenset("alert banner footer form header menu related respond search share sharing social widget".split())
+PROSE_CHARS = 100
+#: Drawings and formulas may close themselves, as no other hidden element can.
+FOREIGN = frozenset({"math", "svg"})
 #: Words of reader comments, which often hold more text than the article.
 COMMENT_WORDS = frozenset({"comment", "comments", "disqus"})
 #: A start tag ends an open element of its own group.
@@ -34,12 +39,13 @@ ARTICLE = frozenset({"article", "main"})
 
 
 class _Element:
-    __slots__ = ("name", "parent", "block", "marked", "comments", "furniture", "points", "chars", "linked", "article")
+    __slots__ = ("name", "parent", "block", "marked", "vague", "comments", "furniture", "points", "chars", "linked", "article")
 
     def __init__(self, name: str, parent: _Element | None, block: bool, attributes: str = ""):
         self.name, self.parent, self.block, self.furniture = name, parent, block, False
         words = {word for found in NAMES.findall(attributes) for word in re.split(r"[^a-z]+", "".join(found).lower())} if attributes else frozenset()
         self.marked, self.comments = _is_marked(name, words, parent), not COMMENT_WORDS.isdisjoint(words)
+        self.vague = self.marked and name not in FURNITURE and words & FURNITURE_WORDS <= VAGUE_WORDS and _in_article(parent)
         self.points, self.chars, self.linked, self.article = 0.0, 0, 0, 0.0
 
     @property
@@ -47,14 +53,17 @@ class _Element:
         return self.chars - self.linked
 
 
+def _in_article(element: _Element | None) -> bool:
+    while element is not None and element.name not in ARTICLE:
+        element = element.parent
+    return element is not None
+
+
 def _is_marked(name: str, words: set[str] | frozenset[str], parent: _Element | None) -> bool:
     """Whether the name or the words of an element say that it is furniture."""
     if name in FURNITURE or not FURNITURE_WORDS.isdisjoint(words):
-        inside, at = False, parent
-        while at is not None and not inside:
-            inside, at = at.name in ARTICLE, at.parent
         # An article's own header holds its title.
-        return not (inside and (name == "header" or words & FURNITURE_WORDS == {"header"})) and name not in ("html", "body", *ARTICLE)
+        return not (_in_article(parent) and (name == "header" or words & FURNITURE_WORDS == {"header"})) and name not in ("html", "body", *ARTICLE)
     return False
 
 
@@ -65,6 +74,8 @@ def _find_furniture(elements: list[_Element]) -> None:
     furniture, or, in a form or an element marked by its words alone, nearly all text that is no link.  What is marked inside such a wrapper is judged in turn.
     """
     for element in elements:
+        if element.vague and element.unlinked >= PROSE_CHARS and element.linked * 4 < element.chars:
+            element.marked = False
         if element.name in ARTICLE and not element.comments:
             size, up = float("inf") if element.name == "main" else element.unlinked, element.parent
             while up is not None:
@@ -132,8 +143,12 @@ def _blocks(html: str) -> list[tuple[str, _Element]]:
                     links = 0
                 here = target.parent
         elif name in HIDDEN:
+            if name in FOREIGN and (tag[3] or tag[6] or "").endswith("/"):
+                continue
+            # Without an end tag, only what comes before the next tag is hidden.
             end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(html, at)
-            at = end.end() if end else len(html)
+            following = None if end else TAG.search(html, at)
+            at = end.end() if end else following.start() if following else len(html)
         else:
             if name in BLOCKS:
                 close()
@@ -157,7 +172,8 @@ def _blocks(html: str) -> list[tuple[str, _Element]]:
 
 def main_text(html: str) -> str:
     """The blocks of the article, joined by line breaks."""
-    blocks = [(text, element) for text, element in _blocks(html) if not element.furniture]
+    found = _blocks(html)
+    blocks = [(text, element) for text, element in found if not element.furniture]
     scored: dict[int, _Element] = {}
     for text, element in blocks:
         points = 1 + text.count(",") + min(len(text) / 100, 3)
@@ -178,7 +194,17 @@ def main_text(html: str) -> str:
         best, up = (up if up.name in ARTICLE else best), up.parent
     least = max(5.0, score(best) / 5)
 
+    def heads(element: _Element) -> bool:
+        """Whether this is a heading in the header of the best element, which then holds the article's title."""
+        up = element
+        while up is not None and not up.marked:
+            up = up.parent
+        return (up is not None and up.name == "header" and up.parent is best and best.name not in ("", "html", "body")
+                and element.name in ("h1", "h2", "h3") and up.linked * 4 < up.chars)
+
     def belongs(element: _Element) -> bool:
+        if element.furniture:
+            return heads(element)
         child, up = element, element
         while up is not None:
             if up is best:
@@ -188,7 +214,7 @@ def main_text(html: str) -> str:
             child, up = up, up.parent
         return False
 
-    return "\n".join(text for text, element in blocks if belongs(element))
+    return "\n".join(text for text, element in found if belongs(element))
 
 
 def extract_text(html: Column | str) -> Column:

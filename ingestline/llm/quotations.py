@@ -15,18 +15,25 @@ from pyspark.sql import DataFrame, functions as F
 
 from ingestline.plans.workspace import run_folder
 
-MARKS = re.compile(r"(?:\s?>)+")
+MARKS = re.compile(r">(?: ?>)*")
+#: Mail programs put a space before a line of their own that starts like a quotation.
+STUFFED = re.compile(r" +>")
 #: The end of a line that announces a quotation, in the languages mail programs write it.
 ANNOUNCES = re.compile(r"\b(?:wrote|schrieb|écrit|escribió)\s?:$")
 
 
 def quote_levels(text: str) -> list[tuple[int, str]]:
-    """Runs of lines with the same number of quote marks: (level, lines without the marks)."""
+    """Runs of lines with the same number of quote marks: (level, lines without the marks).
+
+    Only a line feed ends a line.  A line that itself starts with ``>`` is no quotation if it was sent with a space before it;
+    that space is taken off again.
+    """
     runs: list[tuple[int, list[str]]] = []
-    for line in text.splitlines():
+    for line in text.split("\n"):
         marks = MARKS.match(line)
         level = marks[0].count(">") if marks else 0
         rest = line[marks.end() :].removeprefix(" ") if marks else line
+        rest = rest[1:] if STUFFED.match(rest) else rest
         if not runs or runs[-1][0] != level:
             runs.append((level, []))
         runs[-1][1].append(rest)

@@ -107,6 +107,21 @@ def test_main_text_is_found_inside_wrappers_that_are_named_like_furniture(wrappe
     assert main_text(html) == text.strip()
 
 
+PROSE = "The price rose, then fell, and in the end it stood where it had been a year before the merger was announced to anyone. "
+
+
+@pytest.mark.parametrize("html, expected", [
+    # Made-up pages whose parts are named or closed in misleading ways.
+    (f"<article><h1>Title</h1><svg class=icon/><p>{PROSE}</p><math/><p>{PROSE}</p></article>", ["Title", PROSE, PROSE]),
+    (f"<article><p>{PROSE}</p><iframe src=x><p>{PROSE}</p></article>", [PROSE, PROSE]),
+    (f"<article><section class=related-work><p>{PROSE}</p></section><div class=share-price><p>{PROSE}</p></div>"
+     "<div class=share><a href=x>Share this</a></div><div class=related><a href=y>Another article, just as long as this one, to read when you are done with it all</a></div></article>", [PROSE, PROSE]),
+    (f"<body><header><h1>Site</h1></header><div class=post><header><h1>Title</h1></header><p>{PROSE}</p><p>{PROSE}</p></div></body>", ["Title", PROSE, PROSE]),
+])
+def test_no_part_of_an_article_is_lost(html, expected):
+    assert main_text(html) == "\n".join(text.strip() for text in expected)
+
+
 def test_a_page_without_an_article_gives_no_text():
     assert main_text("<nav><a href=x>Menu</a></nav><footer><p>All rights reserved, everywhere.</p></footer>") == ""
 
