@@ -64,9 +64,8 @@ def find_exact_copies(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "t
               .parquet(f"{folder}/groups").groupBy("digest").agg(F.max("keep_id").alias("keep_id"), F.max("group_size").alias("group_size")))
     found = digests.join(groups, "digest")
 
-    hits = groups.where("group_size > 1").select("digest")
-    clashes = (texts.join(hits, "digest", "left_semi").groupBy("digest")
-               .agg(F.min("text").alias("low"), F.max("text").alias("high")).where("low != high").select("digest"))
+    # Each task sends a text once, however many copies it has.
+    clashes = texts.groupBy("digest", "text").agg(F.count("*")).groupBy("digest").agg(F.count("*").alias("texts")).where("texts > 1").select("digest")
     if not clashes.isEmpty():
         apart = texts.join(clashes, "digest", "left_semi")
         by_text = apart.groupBy("text").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))

@@ -77,33 +77,53 @@ def link_sets(ids: list[int], sets: list[np.ndarray], percent: int) -> dict[int,
     """The smallest id linked to each id, over chains of sets whose Jaccard similarity is ``percent`` or more.
 
     Sets are taken by size.  Two similar sets share one of the rarest shingles of each, so only sets that do
-    are compared, and none that a chain links already.
+    are compared.  The index keeps the sets of a shingle by chain: one link with a chain settles all of its sets, so
+    a large group of copies costs about one comparison for each.
     """
     order = sorted(range(len(ids)), key=lambda i: len(sets[i]))
     tokens, where, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     rank = np.empty(len(tokens), np.int64)
     rank[np.argsort(counts, kind="stable")] = np.arange(len(tokens))
     ranked = np.split(rank[where], np.cumsum([len(s) for s in sets])[:-1])
-    root = np.arange(len(ids))
-    index: dict[int, list[int]] = {}
+    above = list(range(len(ids)))
+
+    def top(i: int) -> int:
+        while above[i] != i:
+            above[i] = i = above[above[i]]
+        return i
+
+    def similar(i: int, j: int) -> bool:
+        if 100 * len(sets[j]) < percent * len(sets[i]):
+            return False
+        both = len(np.intersect1d(ranked[i], ranked[j], assume_unique=True))
+        return 100 * both >= percent * (len(sets[i]) + len(sets[j]) - both)
+
+    index: dict[int, dict[int, list[int]]] = {}
     for i in order:
-        mine, size = np.sort(ranked[i]), len(sets[i])
-        rare = mine[: size - (percent * size + 99) // 100 + 1].tolist()
-        near = {j for token in rare for j in index.get(token, ())}
-        if near:
-            seen = np.fromiter(near, np.int64, len(near))
-            seen = seen[100 * np.array([len(sets[j]) for j in near]) >= percent * size]
-            while len(seen := seen[root[seen] != root[i]]):
-                j, seen = seen[-1], seen[:-1]
-                both = len(np.intersect1d(mine, ranked[j], assume_unique=True))
-                if 100 * both >= percent * (size + len(sets[j]) - both):
-                    root[root == root[j]] = root[i]
+        size = len(sets[i])
+        rare = np.sort(ranked[i])[: size - (percent * size + 99) // 100 + 1].tolist()
+        compared: set[int] = set()
+        for token in rare:
+            chains = index.setdefault(token, {})
+            for old in [chain for chain in chains if above[chain] != chain]:  # joined to another one since
+                few, many = sorted((chains.pop(old), chains.get(top(old), [])), key=len)
+                many.extend(few)
+                chains[top(old)] = many
+            for chain, members in list(chains.items()):
+                if top(chain) == top(i):
+                    continue
+                for j in reversed(members):
+                    if j not in compared:
+                        compared.add(j)
+                        if similar(i, j):
+                            above[top(i)] = top(chain)
+                            break
         for token in rare:
-            index.setdefault(token, []).append(i)
+            index[token].setdefault(top(i), []).append(i)
     least: dict[int, int] = {}
-    for i, r in enumerate(root.tolist()):
-        least[r] = min(ids[i], least.get(r, ids[i]))
-    return {ids[i]: least[r] for i, r in enumerate(root.tolist())}
+    for i in range(len(ids)):
+        least[top(i)] = min(ids[i], least.get(top(i), ids[i]))
+    return {ids[i]: least[top(i)] for i in range(len(ids))}
 
 
 def _neighbourhoods(sketches: DataFrame) -> DataFrame:

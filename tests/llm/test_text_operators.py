@@ -1,14 +1,17 @@
 """Each operator over small rows made up for the test, against plain Python or an exact round trip."""
 
+import itertools
 import os
+import random
 
+import numpy as np
 import pytest
 
 from ingestline.llm.benchmark_overlap import find_overlap
 from ingestline.llm.byte_bpe import Tokenizer
 from ingestline.llm.exact_copies import drop_exact_copies, find_exact_copies
 from ingestline.llm.language import drop_unidentified, identify_language
-from ingestline.llm.near_copies import find_near_copies
+from ingestline.llm.near_copies import find_near_copies, link_sets
 from ingestline.llm.page_text import main_text
 from ingestline.llm.quotations import build_conversations
 from ingestline.llm.repeats import remove_repeats
@@ -47,6 +50,26 @@ def test_near_copies_are_linked_and_wordless_texts_stand_alone(docs):
     assert got == {1: (56, 1), 2: (56, 1), 3: (57, 1), 4: (1, 4), 5: (0, 5), 6: (0, 6), 7: (got[7][0], 7), 8: (0, 8)}
 
 
+def test_sets_are_linked_as_if_all_were_compared():
+    draw = random.Random(7)
+    for _ in range(30):
+        sets = []
+        for _ in range(50):
+            base = draw.choice(sets) if sets and draw.random() < 0.7 else ()
+            sets.append({x for x in base if draw.random() < 0.9} | {draw.randrange(60) for _ in range(draw.randint(1, 5 if base else 30))})
+        least = list(range(50))
+        for i, j in itertools.combinations(range(50), 2):
+            if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]):
+                low, high = sorted((least[i], least[j]))
+                least = [low if x == high else x for x in least]
+        assert link_sets(list(range(50)), [np.array(sorted(s), np.uint64) for s in sets], 75) == dict(enumerate(least))
+
+
+def test_a_large_group_of_near_copies_is_linked_in_one_pass():
+    copies = [np.arange(start, start + 90, dtype=np.uint64) for start in range(0, 40_000, 2)]  # each near the next few
+    assert set(link_sets(list(range(20_000)), copies, 75).values()) == {0}
+
+
 def test_repeated_windows_are_cut_everywhere(docs):
     got = {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in remove_repeats(docs).collect()}
     assert got[1] == (60, 60, "") and got[3] == (61, 60, "more") and got[4] == (2, 0, "Hi there") and got[6] == (0, 0, "")
