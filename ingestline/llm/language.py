@@ -31,6 +31,8 @@ TRIGRAM_LIMIT = 60.0
 SMOOTHING = 10.0
 CONFIDENCE = 0.5
 BINS = 1 << 16
+#: With at most this many languages, what their declarations are worth is sent to every task.
+BROADCAST_LANGUAGES = 10_000
 
 
 def _trigrams(text: bytes) -> np.ndarray:
@@ -52,8 +54,13 @@ def _count_trigrams(texts: pa.Array) -> pa.Array:
     return pa.array(rows, pa.list_(pa.struct([("bin", pa.int32()), ("times", pa.int64())])))
 
 
+def language_code(label: Column) -> Column:
+    """The language of a tag like ``de``, ``DE`` or ``de-AT``: its first letters in lower case; null if it has none."""
+    return F.nullif(F.lower(F.regexp_extract(label.cast("string"), r"^\s*([A-Za-z]+)", 1)), F.lit(""))
+
+
 def fit_text_model(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
-    """Languages, and for each trigram bin its log probability in each of them, from rows of ``language`` and ``text``.
+    """Languages, and for each trigram bin its log probability in each of them, from rows of ``id``, ``language`` and ``text``.
 
     Every language that a text with letters declares is known, however rare it is and however long its texts are.
     """
@@ -63,7 +70,8 @@ def fit_text_model(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     counts = np.zeros((BINS, len(names)))
     if names:
         share = F.element_at(F.create_map(*(F.lit(x) for name in names for x in (name, FIT_DOCUMENTS / documents[name]))), F.col("language"))
-        found = (labelled.where(F.rand(seed=1) < share)
+        draw = F.pmod(F.xxhash64("id", "text"), F.lit(1 << 20)) / (1 << 20)  # the same rows, however they are dealt
+        found = (labelled.where(draw < share)
                  .select("language", F.explode(F.arrow_udf(_count_trigrams, "array<struct<bin: int, times: bigint>>")("text")).alias("found"))
                  .groupBy("language", "found.bin").agg(F.sum("found.times").alias("times")).toArrow())
         place = {name: i for i, name in enumerate(names)}
@@ -102,18 +110,18 @@ def identify_language(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "t
                       host: Column | None = None, suffix: Column | None = None) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``language``, ``confidence``, ``kept``.
 
-    The languages known are all that ``declared`` names for a text with letters.  ``host`` and ``suffix`` are what the address tells, if anything.
+    The languages known are all that ``declared`` names for a text with letters, by their codes in lower case without a region.  ``host`` and ``suffix`` are what the address tells, if anything.
     ``kept`` is false, and ``language`` null, where the text has no letters or no language reaches a probability of
     ``CONFIDENCE``.  A null declaration, host or suffix is a value like any other: its rows are counted together.  If no
     document declares a language, nothing can be told and all rows have a null language and ``kept`` false.
     """
     spark = docs.sparkSession
-    names, table = fit_text_model(docs.select(F.col(declared).cast("string").alias("language"), F.col(text).alias("text")))
+    names, table = fit_text_model(docs.select(F.col(doc_id).alias("id"), language_code(F.col(declared)).alias("language"), F.col(text).alias("text")))
     size = len(names)
     score = F.arrow_udf(_scorer(spark.sparkContext.broadcast(table), size), "array<double>")
     known = F.lit("")
     path = f"{run_folder(spark, 'language')}/scores"
-    docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(declared).cast("string"), known).alias("declared"),
+    docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(language_code(F.col(declared)), known).alias("declared"),
                 F.coalesce(host if host is not None else known, known).alias("host"),
                 F.coalesce(suffix if suffix is not None else known, known).alias("suffix"),
                 score(text).alias("scores")).write.parquet(path)
@@ -128,6 +136,7 @@ def identify_language(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "t
     # How often documents of each language carry a declaration, relative to all documents.
     declarations = _shares(guessed, ["declared"], size, overall).crossJoin(F.broadcast(overall.withColumnRenamed("_p", "_all"))).select(
         "declared", F.zip_with("_p", "_all", lambda p, q: p - q).alias("claim"))
+    declarations = F.broadcast(declarations) if size <= BROADCAST_LANGUAGES else declarations  # a row for each language, and one for none
     joined = scores.join(declarations, "declared", "left").join(hosts, ["suffix", "host"], "left")
     total = reduce(lambda a, b: F.zip_with(a, b, lambda x, y: x + y), map(F.col, ("scores", "claim", "prior")))
     odds = joined.withColumn("total", total).withColumn("top", F.array_max("total"))

@@ -2,11 +2,12 @@
 
 Archives are written through Spark's text writer, so they land on any storage Spark can write, with its
 commit protocol.  The writer's line separator is an empty skippable frame, which decompressors
-pass over.  Each archive is one partition of the input and is read back as one binary file.
+pass over.  An archive is closed at a given size, since it is read back as one binary file.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 import struct
 from collections.abc import Iterator
@@ -24,6 +25,9 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 REVISIT_BYTES = 100
 DICTIONARY_BYTES = 64 << 10
 DICTIONARY_PAGES = 200
+#: An archive is closed after this many bytes or frames, whichever comes first.
+ARCHIVE_BYTES = 256 << 20
+ARCHIVE_FRAMES = 20_000
 RECORDS = ("record_id string, record_type string, target_uri string, payload_bytes long, payload_digest string, "
            "refers_to string, payload binary")
 
@@ -60,12 +64,14 @@ def _record(row: dict, date: str) -> bytes:
     }) + block + b"\r\n\r\n"
 
 
-def write_archives(pages: DataFrame, path: str, date: str = "2000-01-01T00:00:00Z") -> None:
+def write_archives(pages: DataFrame, path: str, date: str = "2000-01-01T00:00:00Z", *, archive_bytes: int = ARCHIVE_BYTES,
+                   archive_frames: int = ARCHIVE_FRAMES) -> None:
     """Write ``pages`` (``page_id``, ``url``, ``html``) as .warc.zst files into the new folder ``path``.
 
     Of pages with the same payload of at least ``REVISIT_BYTES`` bytes, the one with the smallest id is stored as
     a response and the others as revisits of it.  A null html is an empty payload and a null url is left out.
-    ``date`` is the capture time of all records.
+    ``date`` is the capture time of all records.  Each archive starts with the dictionary and is closed once it holds
+    ``archive_bytes`` or ``archive_frames``.
     """
     pages = pages.select("page_id", "url", "html", F.sha2(F.coalesce("html", F.lit("")), 256).alias("digest"))
     first = (pages.where(F.octet_length("html") >= REVISIT_BYTES).groupBy("digest")
@@ -77,14 +83,24 @@ def write_archives(pages: DataFrame, path: str, date: str = "2000-01-01T00:00:00
         shared = zstandard.ZstdCompressionDict(dictionary.value) if dictionary.value else None
         compress = zstandard.ZstdCompressor(dict_data=shared, write_checksum=True).compress
         lead = [struct.pack("<II", DICTIONARY_MAGIC, len(dictionary.value)) + dictionary.value] if shared else []
+        count = size = 0
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
-                found = [*lead, *(compress(_record(row, date)) for row in batch.slice(at, 500).to_pylist())]
-                lead = []
+                found: list[bytes] = []
+                for row in batch.slice(at, 500).to_pylist():
+                    if count == archive_frames or size >= archive_bytes:
+                        # The writer starts a new file after a fixed number of lines; empty ones fill up this file.
+                        found += [b""] * (archive_frames - count)
+                        count = size = 0
+                    if not count:
+                        found += lead
+                        count = len(lead)
+                    found.append(compress(_record(row, date)))
+                    count, size = count + 1, size + len(found[-1])
                 yield pa.record_batch({"value": pa.array(found, pa.binary())})
 
     (rows.mapInArrow(frames, "value binary").select(F.col("value").cast("string"))
-     .write.option("lineSep", SEPARATOR).option("compression", "none").option("maxRecordsPerFile", 0).text(path))
+     .write.option("lineSep", SEPARATOR).option("compression", "none").option("maxRecordsPerFile", archive_frames).text(path))
 
 
 def split_frames(data: bytes) -> Iterator[bytes]:
@@ -131,8 +147,11 @@ def parse_record(record: bytes) -> dict:
     revisit = fields["warc-type"] == "revisit"
     if not revisit and size != len(payload):
         raise ValueError(f"{fields['warc-record-id']}: the payload is not {size} bytes long")
+    digest = fields.get("warc-payload-digest", "").partition(":")[2] or None
+    if not revisit and digest and digest != hashlib.sha256(payload).hexdigest():
+        raise ValueError(f"{fields['warc-record-id']}: the payload does not match its digest")
     return {"record_id": fields["warc-record-id"].strip("<>"), "record_type": fields["warc-type"], "target_uri": fields.get("warc-target-uri"),
-            "payload_bytes": size, "payload_digest": fields.get("warc-payload-digest", "").partition(":")[2] or None,
+            "payload_bytes": size, "payload_digest": digest,
             "refers_to": fields.get("warc-refers-to", "").strip("<>") or None, "payload": None if revisit else payload}
 
 

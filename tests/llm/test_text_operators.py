@@ -105,6 +105,28 @@ def test_a_large_group_does_not_cut_small_ones(spark):
     assert len({shard[i] for i in range(13_000)}) < 8
 
 
+@pytest.mark.parametrize("limits", [{"archive_frames": 7}, {"archive_bytes": 2000, "archive_frames": 50}])
+def test_archives_are_closed_at_their_limit(spark, tmp_path, limits):
+    pages = spark.range(60).selectExpr("id page_id", "'http://a' url", "concat(repeat(sha2(string(id), 256), 9), sha2(string(-id), 512)) html").coalesce(1)
+    write_archives(pages, f"{tmp_path}/archive", **limits)
+    assert len(list((tmp_path / "archive").glob("part-*"))) > 5
+    assert {(r.record_id, r.payload.decode()) for r in read_archives(spark, f"{tmp_path}/archive").collect()} == {(f"urn:page:{r.page_id}", r.html) for r in pages.collect()}
+
+
+def test_a_payload_that_does_not_match_its_digest_is_refused():
+    record = (b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:1>\r\nWARC-Date: 2000-01-01T00:00:00Z\r\nWARC-Payload-Digest: sha256:00\r\n"
+              b"Content-Length: 21\r\n\r\nHTTP/1.1 200 OK\r\n\r\nhi\r\n\r\n")  # a made-up fault
+    with pytest.raises(ValueError, match="does not match its digest"):
+        parse_record(record)
+
+
+def test_languages_are_told_by_their_codes(spark):
+    rows = [(i, text, lang) for i, (text, lang) in enumerate([
+        ("the cat and the dog are in the house with the bird", "en"), ("der Hund und die Katze sind in dem Haus", "DE"), ("die Katze und der Vogel sind in dem Garten", "de-AT")] * 9)]
+    got = identify_language(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert {r.doc_id % 3: r.language for r in got} == {0: "en", 1: "de", 2: "de"}
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     page = "<p>" + "ä" * 60
     pages = spark.createDataFrame([(1, "http://a/ b", page), (2, None, page), (3, "http://c", None)], "page_id long, url string, html string")
