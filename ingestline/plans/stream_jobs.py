@@ -101,13 +101,21 @@ def run_to_end(records: DataFrame, root: str, keys: tuple[str, ...],
 
 def run_topic_job(spark: SparkSession, folder: str, contract: EventContract = DEFAULT_CONTRACT,
                   outputs: tuple[str, ...] = OUTPUTS, topic: str = "events",
-                  starting_offsets: str = "earliest", files_per_trigger: int | None = None,
+                  starting_offsets: str = "earliest", records_per_trigger: int | None = None,
                   state_partitions: int = STATE_PARTITIONS) -> JobFolders:
-    """Run the ingest job over a stored topic until it is caught up; returns its folders."""
-    stream = stream_records(spark, table_path(folder, TOPIC_RECORDS), files_per_trigger)
+    """Run the ingest job over a stored topic until it is caught up; returns its folders.
+
+    ``records_per_trigger`` caps what a micro-batch reads: the topic is then laid out, by arrival, in files of
+    that many records, and each batch takes one.
+    """
+    root, path = run_folder(spark, "ingest"), table_path(folder, TOPIC_RECORDS)
+    if records_per_trigger:
+        path = f"{root}/capped-topic"
+        (load(spark, folder, TOPIC_RECORDS).repartitionByRange("timestamp").sortWithinPartitions("timestamp")
+         .write.option("maxRecordsPerFile", records_per_trigger).parquet(path))
+    stream = stream_records(spark, path, 1 if records_per_trigger else None)
     records = subscribe(stream, topic, starting_offsets, retained=load(spark, folder, TOPIC_RECORDS))
-    return run_to_end(records, run_folder(spark, "ingest"), TOPIC_KEYS, contract, outputs=outputs,
-                      state_partitions=state_partitions)
+    return run_to_end(records, root, TOPIC_KEYS, contract, outputs=outputs, state_partitions=state_partitions)
 
 
 def ingest_route_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,8 +20,8 @@ def parsed(spark, payloads):
 
 def test_complete_event_parses_cleanly(spark):
     r = parsed(spark, [event()])[0]
-    assert (r.user_id, r.event, r.value, r.product_id) == ("u1", "click", 10, "p1")
-    assert r.metadata.source == "web"
+    assert (r.user_id, r.event, r.value, r.product_id) == ("Zoë 7", "purchase", -3, "käse/250g")
+    assert r.metadata.source == "mobile"
     assert r.corrupt_record is None
     assert r.event_timestamp == dt.datetime(2026, 1, 1, 12, 0, tzinfo=UTC).replace(tzinfo=None)
 
@@ -52,12 +52,12 @@ def test_null_empty_and_blank_payloads_give_all_nulls(spark, text):
 @pytest.mark.parametrize("bad", ["5", 1.5, 3000000000])
 def test_wrongly_typed_value_nulls_that_field_only(spark, bad):
     r = parsed(spark, [event(value=bad)])[0]
-    assert r.value is None and r.user_id == "u1" and r.corrupt_record is not None
+    assert r.value is None and r.user_id == "Zoë 7" and r.corrupt_record is not None
 
 
 def test_metadata_that_is_not_an_object_is_corrupt(spark):
     r = parsed(spark, [event(metadata="web")])[0]
-    assert r.metadata is None and r.event == "click" and r.corrupt_record is not None
+    assert r.metadata is None and r.event == "purchase" and r.corrupt_record is not None
 
 
 def test_keys_are_case_sensitive_and_unknown_keys_ignored(spark):

@@ -55,14 +55,13 @@ def test_window_boundaries_are_half_open(spark):
     assert got == {0: 0, 1: 1}
 
 
-def test_windowed_metrics_sum_count_mean(spark):
-    df = prepared(spark, [event(value=10), event(value=20, timestamp=iso(10)),
-                          event(value=7, category="books"), event(value=5, timestamp=iso(60))],
-                  [at(11)] * 4)
+def test_totals_counts_and_means_per_window_and_category(spark):
+    df = prepared(spark, [event(value=2), event(value=5, timestamp=iso(59.999)), event(value=-8, timestamp=iso(31)), event(value=0, category="Books "),
+                          event(value=2147483647, timestamp=iso(60)), event(value=2147483647, timestamp=iso(61))], [at(62)] * 6)
+    on_time = df.withColumn("route", F.lit("on_time"))  # however late
     out = {(r.window.start.minute, r.category): (r.total_value, r.event_count, r.average_value)
-           for r in windows.windowed_metrics(routing.split_routes(df)[2]).collect()}
-    assert out == {(0, "electronics"): (30, 2, 15.0), (0, "books"): (7, 1, 7.0),
-                   (1, "electronics"): (5, 1, 5.0)}
+           for r in windows.windowed_metrics(routing.split_routes(on_time)[2]).collect()}
+    assert out == {(0, "clothing"): (-1, 3, -1 / 3), (0, "Books "): (0, 1, 0.0), (1, "clothing"): (4294967294, 2, 2147483647.0)}
 
 
 def test_five_minute_windows(spark):

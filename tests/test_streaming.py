@@ -91,6 +91,13 @@ def test_job_starts_at_the_given_offsets(spark, stored_topic):
     assert {r.offset for r in spark.read.parquet(folders.landing).collect()} == {5, 6, 7}
 
 
+def test_the_whole_job_keeps_to_an_intake_cap(spark, stored_topic):
+    folders = stream_jobs.run_topic_job(spark, stored_topic, outputs=("raw",), records_per_trigger=3)
+    files = spark.read.parquet(folders.landing).groupBy(F.input_file_name()).count().collect()
+    assert sum(r["count"] for r in files) == 8 and max(r["count"] for r in files) <= 3 and len(files) >= 3
+    assert stream_jobs.read_output(spark, folders, "raw").count() == 8
+
+
 def test_live_job_outlasts_other_streams_and_stops_whole(spark, stored_topic):
     other = spark.readStream.format("rate").load().writeStream.format("noop").start()
     other.stop()
@@ -172,9 +179,9 @@ def test_stream_aggregate_matches_the_watermark_model_and_restarts_cleanly(spark
     run()
     got = stream_jobs.read_output(spark, folders, "aggregated")
     rows = (frame.withColumn("event_timestamp", F.col("timestamp") - F.expr("INTERVAL 1 SECOND"))
-            .select("batch", "event_timestamp", F.lit(10).alias("value"),
-                    F.lit("click").alias("event"), F.lit("electronics").alias("category"),
-                    F.lit("us-east-1").alias("region")))
+            .select("batch", "event_timestamp", F.lit(-3).alias("value"),
+                    F.lit("purchase").alias("event"), F.lit("clothing").alias("category"),
+                    F.lit("eu-central-1").alias("region")))
     want = watermark_replay.closed_windows(rows, "batch")
     key = ["window", "event", "category", "region", "total_value", "event_count"]
     assert sorted(got.select(*key).collect()) == sorted(want.select(*key).collect())
