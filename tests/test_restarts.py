@@ -7,6 +7,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from ingestline.operators.delivery import delivery_audit
 from ingestline.operators.resume import resume_offsets
 from ingestline.sources.topic_table import RECORD_SCHEMA, DataLossError, stream_records
 from ingestline.sources.versions import committed_versions
@@ -88,6 +89,17 @@ def test_each_output_reads_on_from_its_own_offset_without_checkpoints(spark, tmp
     assert (first_minute.total_value, first_minute.event_count) == (sum(expected), len(expected))
 
 
+@pytest.mark.parametrize("block_offsets", [3, 1000])
+def test_a_reset_makes_a_sink_read_again_and_a_leap_makes_it_skip(spark, block_offsets):
+    stored = spark.createDataFrame([("events", 0, o, at(o)) for o in range(10, 30)], "topic string, partition int, offset long, timestamp timestamp")
+    commits = spark.createDataFrame([
+        ("raw", "events", 0, 15, at(100)), ("raw", "events", 0, 12, at(101)), ("raw", "events", 0, 20, at(102)),  # reset to 12: 12 to 14 come again
+        ("invalid", "events", 0, 25, at(18)),  # 19 to 24 had not arrived
+        ("dead_letter", "events", 0, 5, at(100)), ("dead_letter", "events", 0, 9000, at(101))], COMMITS)
+    got = {r.sink: tuple(r)[3:] for r in delivery_audit(stored, commits, block_offsets=block_offsets).collect()}
+    assert got == {"raw": (7, 3, 0, 10), "invalid": (9, 0, 6, 5), "dead_letter": (20, 0, 0, 0), "aggregated": (0, 0, 0, 20)}
+
+
 def test_committed_upload_files_are_not_read_again(spark, tmp_path):
     lines = f"{tmp_path}/lines"
 
