@@ -7,11 +7,12 @@ import random
 import pytest
 
 from ingestline.operators.drift import key_types
+from ingestline.operators.repair import repair_events
 from ingestline.operators.restatement import restate
 from ingestline.operators.sessions import user_sessions
 from ingestline.operators.windows import windowed_metrics
 from ingestline.sources.versions import read_table, replace_table
-from records import at, records
+from records import at, event, records
 
 EVENTS = "user_id string, event_timestamp timestamp, event string, value int, product_id string, category string, region string"
 
@@ -65,6 +66,24 @@ def test_key_types_of_repeated_nested_and_escaped_keys(spark, tmp_path):
         (True, "source", "array"): (True, 1, 0, 0), (True, "via", "object"): (False, 1, 0, 0)}
 
 
+@pytest.mark.parametrize("changes, rename, expected", [
+    ({"value": "12"}, {}, ("on_time", 12)), ({"value": "-7"}, {}, ("on_time", -7)), ({"value": "3000000000"}, {}, ("invalid", None)),
+    ({"value": 1.5}, {}, ("invalid", None)), ({"value": "1 "}, {}, ("invalid", None)), ({"value": True}, {}, ("invalid", None)),
+    ({}, {"user_id": "User_ID", "value": "VALUE"}, ("on_time", -3)), ({"User_ID": None}, {}, ("invalid", -3)), ({"Value": 8}, {}, ("on_time", 8)),
+    ({"timestamp": 1767268800}, {}, ("on_time", -3)), ({"timestamp": "1767268700"}, {}, ("late", -3)), ({"timestamp": 17672688000}, {}, ("invalid", -3)),
+    ({"metadata": "web"}, {}, ("invalid", -3)), ({"metadata": '{"source": "web"}'}, {}, ("invalid", -3)), ({"metadata": {"source": None}}, {}, ("on_time", -3)),
+    ({"region": None}, {}, ("invalid", -3)),
+])
+def test_only_plain_faults_are_repaired(spark, changes, rename, expected):
+    sent = {rename.get(key, key): value for key, value in event(**changes).items()}
+    (row,) = repair_events(records(spark, [sent])).collect()
+    assert (row.route, row.value) == expected
+
+
+def test_payloads_that_are_no_object_stay_invalid(spark):
+    assert {r.route for r in repair_events(records(spark, [None, "", "[1]", "oops", '{"a": 1} {}'])).collect()} == {"invalid"}
+
+
 def test_restated_totals_stand_beside_the_published_ones_and_a_rerun_replaces_them(spark, tmp_path):
     everything = _events(spark, [("a", 1, "view", 5, "x"), ("a", 2, "view", 8, "x"), ("a", 70, "view", 1, "x")])
     published = windowed_metrics(_events(spark, [("a", 1, "view", 5, "x")]))
