@@ -1,11 +1,11 @@
 """Streaming jobs over a folder of tables, each returning its output read back.
 
 A stored table stands in for the live source.  Spark's file stream reads it,
-without a cap on a micro-batch unless the caller sets one.  Two kinds of stream
-need chosen micro-batches and replay a segment log (``ingestline.sources.replay``):
-those under an intake cap, split across partitions as Kafka does, and the window
-aggregate, which reads one arrival minute per micro-batch, so its watermark
-advances the way a stream that polls once a minute would see it.
+without a cap on a micro-batch unless the caller sets one.  Only the window aggregate
+needs micro-batches that follow the arrival of all partitions, and replays a segment log
+(``ingestline.sources.replay``).  It reads one arrival minute per micro-batch, so its watermark
+advances the way a stream that polls once a minute would see it, or, under an intake cap,
+as many records as the cap allows, split across partitions as Kafka does.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from ingestline.operators.resume import resume_offsets
 from ingestline.plans.tables import OFFSET_COMMITS, QUERY_PROGRESS, TOPIC_RECORDS, UPLOAD_COMMITS, UPLOAD_LINES, load, table_path
 from ingestline.plans.workspace import run_folder
 from ingestline.settings import DEFAULT_CONTRACT, ROUTE_ON_TIME, EventContract
+from ingestline.sources.ordered_files import write_in_order
 from ingestline.sources.replay import (
     SEGMENT,
     Replay,
@@ -27,7 +28,7 @@ from ingestline.sources.replay import (
     offset_cap_segments,
     write_segment_log,
 )
-from ingestline.sources.topic_table import RECORD_SCHEMA, stream_records, subscribe
+from ingestline.sources.topic_table import RECORD_SCHEMA, stream_parquet, stream_records, subscribe
 from ingestline.sources.uploads import stream_upload_lines
 from ingestline.streaming.aggregate import STATE_PARTITIONS, read_open_windows, start_aggregated_output
 from ingestline.streaming.batches import start_batch_audit
@@ -35,17 +36,20 @@ from ingestline.streaming.job import (
     OUTPUTS,
     READERS,
     JobFolders,
+    await_queries,
     drain,
     landed_schema,
     run_ingest_job,
     start_aggregate_from_records,
 )
-from ingestline.streaming.lag_monitor import lag_alert_stream
+from ingestline.streaming.lag_monitor import lag_alert_stream, progress_order
 from ingestline.streaming.restart import restart_from_files, restart_from_offsets
 from ingestline.streaming.retention import read_output, retain_outputs
 from ingestline.streaming.sinks import start_file_sink
 
 INTAKE_CAP = 1000
+#: Progress records that the lag alerts take at a time, which one task may have to hold.
+PROGRESS_PER_TRIGGER = 20_000
 AS_FAST_AS_POSSIBLE = {"processingTime": "0 seconds"}
 TOPIC_KEYS = ("partition", "offset")
 UPLOAD_KEYS = ("file_path", "line_no")
@@ -209,14 +213,11 @@ def upload_resume(spark: SparkSession, folder: str, root: str | None = None) ->
 def stream_rate_limited(spark: SparkSession, folder: str, cap: int = INTAKE_CAP) -> DataFrame:
     """Every record of the topic with the micro-batch that read it, under an intake cap."""
     root = run_folder(spark, "rate-limited")
-    stream = capped_topic_replay(spark, folder, root, cap=cap).stream("audit")
-    audit = f"{root}/batches"
-    q = start_batch_audit(stream, ["partition", "offset"], audit, f"{root}/checkpoints/audit",
-                          AS_FAST_AS_POSSIBLE)
-    drain([q])
-    # The batch id also names each batch's folder; read it back as the long it is.
-    return spark.read.parquet(audit).select("partition", "offset",
-                                            F.col("batch_id").cast("long").alias("batch_id"))
+    topic, audit = f"{root}/capped-topic", f"{root}/batches"
+    write_in_order(_topic(spark, folder, "events"), topic, ["topic", "partition"], ["offset"], cap)
+    await_queries([start_batch_audit(stream_records(spark, topic, 1), ["partition", "offset"], audit,
+                                     f"{root}/checkpoints/audit", {"availableNow": True})])
+    return spark.read.schema("partition int, offset long, batch_id long").parquet(audit)
 
 
 def stream_windowed_metrics_rate_limited(spark: SparkSession, folder: str,
@@ -268,15 +269,12 @@ def upload_ingest(spark: SparkSession, folder: str, files_per_trigger: int | Non
 
 # -- progress monitor -------------------------------------------------------------------------
 
-def lag_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Rising-lag alerts computed live over progress records replayed in batch-id order."""
+def lag_alerts_stream(spark: SparkSession, folder: str, records_per_trigger: int = PROGRESS_PER_TRIGGER) -> DataFrame:
+    """Rising-lag alerts computed live over progress records, each query's in the order of its batches."""
     root = run_folder(spark, "lag-alerts")
-    log = f"{root}/logs/progress-by-batch"
-    progress = load(spark, folder, QUERY_PROGRESS)
-    write_segment_log(progress, log, F.col("batchId"))
-    replay = Replay(spark, log, root, progress.schema)
-    alerts = lag_alert_stream(replay.stream("alerts"))
-    q = start_file_sink(alerts, f"{root}/alerts", f"{root}/checkpoints/alerts", "parquet",
-                        AS_FAST_AS_POSSIBLE, "lag_alerts")
-    drain([q])
+    progress, history = load(spark, folder, QUERY_PROGRESS), f"{root}/progress"
+    write_in_order(progress, history, ["id"], progress_order(), records_per_trigger)
+    alerts = lag_alert_stream(stream_parquet(spark, history, progress.schema, 1))
+    await_queries([start_file_sink(alerts, f"{root}/alerts", f"{root}/checkpoints/alerts", "parquet",
+                                   {"availableNow": True}, "lag_alerts")])
     return spark.read.parquet(f"{root}/alerts")

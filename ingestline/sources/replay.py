@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import json
 import sys
+from bisect import bisect_right
 from dataclasses import dataclass
 from collections.abc import Iterator, Sequence
 
@@ -86,11 +87,11 @@ def write_segment_log(frame: DataFrame, path: str, segment: Column | None = None
 
     Rows are range-partitioned on the segment and a hash of the row, so each
     segment lands in few files while a very large one is split across tasks.
+    ``mode="append"`` may only add segments after those that are there.
     """
     out = frame if segment is None else frame.withColumn(SEGMENT, segment.cast("long"))
-    n = max(1, out.sparkSession.sparkContext.defaultParallelism)
     spread = F.xxhash64(*[c for c, kind in out.dtypes if "map<" not in kind])
-    (out.repartitionByRange(n, F.col(SEGMENT), spread).write.mode(mode)
+    (out.repartitionByRange(F.col(SEGMENT), spread).write.mode(mode)
      .option("maxRecordsPerFile", RECORDS_PER_FILE).partitionBy(SEGMENT).parquet(path))
 
 
@@ -125,6 +126,7 @@ class _SegmentLogReader(DataSourceStreamReader):
         self.columns = [f.name for f in schema.fields]
         self.schema = schema
         self.last: int | None = None
+        self.listed: list[int] = []
 
     # segment listing and position file, on the driver
     def _segments(self) -> list[int]:
@@ -165,7 +167,10 @@ class _SegmentLogReader(DataSourceStreamReader):
         if self.last is None:
             saved = self._load_position()
             self.last = -1 if saved is None else saved
-        ahead = [s for s in self._segments() if s > self.last][: self.step]
+        if not self.listed or self.listed[-1] <= self.last:  # all that was listed is read
+            self.listed = self._segments()
+        at = bisect_right(self.listed, self.last)
+        ahead = self.listed[at : at + self.step]
         return {SEGMENT: ahead[-1] if ahead else self.last}
 
     def partitions(self, start: dict, end: dict) -> Sequence[InputPartition]:
@@ -177,12 +182,13 @@ class _SegmentLogReader(DataSourceStreamReader):
             self._save_position(hi)
         filesystem, root = _fs_and_path(self.base)
         parts: list[InputPartition] = []
-        for s in self._segments():
-            if lo < s <= hi:
-                sel = fs.FileSelector(f"{root}/{SEGMENT}={s}", allow_not_found=True)
-                for info in filesystem.get_file_info(sel):
-                    if info.type == fs.FileType.File and info.base_name.endswith(".parquet"):
-                        parts.append(_FilePart(_uri(self.base, f"{SEGMENT}={s}/{info.base_name}")))
+        if not self.listed or self.listed[-1] < hi:  # a restart repeats a batch before it looks for new ones
+            self.listed = self._segments()
+        for s in self.listed[bisect_right(self.listed, lo) : bisect_right(self.listed, hi)]:
+            sel = fs.FileSelector(f"{root}/{SEGMENT}={s}", allow_not_found=True)
+            for info in filesystem.get_file_info(sel):
+                if info.type == fs.FileType.File and info.base_name.endswith(".parquet"):
+                    parts.append(_FilePart(_uri(self.base, f"{SEGMENT}={s}/{info.base_name}")))
         return parts
 
     def read(self, partition: _FilePart) -> Iterator:

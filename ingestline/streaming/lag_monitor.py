@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ingestline.functions.times import iso_instant
@@ -26,6 +26,11 @@ STATE_SCHEMA = "batch_id long, started_us long, ts string, run_id string, lag do
 _ORDER = ["batch_id", "started_us", "timestamp", "run_id"]
 
 
+def progress_order() -> list[Column]:
+    """The order in which a query's progress records must reach the stream."""
+    return [F.col("batchId"), F.unix_micros(iso_instant("timestamp")), F.col("timestamp"), F.col("runId")]
+
+
 def _key(batch_id, started_us, ts, run_id) -> tuple:
     # Nulls sort first, as in the batch report's window ordering.
     return (

@@ -12,8 +12,9 @@ from ingestline.operators.parsing import prepare_events
 from ingestline.plans import jobs, stream_jobs
 from ingestline.plans import watermark_replay
 from ingestline.plans.workspace import run_folder
+from ingestline.sources.ordered_files import write_in_order
 from ingestline.sources.replay import SEGMENT, Replay, offset_cap_segments, write_segment_log
-from ingestline.sources.topic_table import RECORD_SCHEMA
+from ingestline.sources.topic_table import RECORD_SCHEMA, stream_parquet
 from ingestline.streaming.aggregate import read_open_windows
 from ingestline.streaming.job import (
     JobFolders,
@@ -149,6 +150,19 @@ def test_intake_cap_laws(spark, small):
     assert backwards.count() == 0
 
 
+def test_keys_are_streamed_in_order_however_they_were_stored(spark, tmp_path):
+    rows = spark.range(300).select((F.col("id") % 3).alias("key"), (-F.col("id")).alias("at")).orderBy(F.xxhash64("id"))
+    write_in_order(rows, f"{tmp_path}/laid", ["key"], ["at"], 20)
+    seen = []
+    query = (stream_parquet(spark, f"{tmp_path}/laid", rows.schema, 1).writeStream.trigger(availableNow=True)
+             .option("checkpointLocation", f"{tmp_path}/checkpoint").foreachBatch(lambda batch, _: seen.append(batch.collect())).start())
+    query.awaitTermination()
+    assert sum(map(len, seen)) == 300 and max(map(len, seen)) <= 20
+    for key in range(3):
+        order = [row["at"] for batch in seen for row in sorted(batch) if row["key"] == key]
+        assert len(order) == 100 and order == sorted(order)
+
+
 def _trace_log(spark, root, batches):
     rows, offset = [], 0
     for b, times in enumerate(batches):
@@ -213,7 +227,8 @@ def test_state_recovery_equals_an_uninterrupted_run(spark, small):
     assert sorted(recovered.select(*key).collect()) == sorted(model.select(*key).collect())
 
 
-def test_lag_alerts_stream_equals_batch_alerts(spark, small):
-    live = stream_jobs.lag_alerts_stream(spark, small)
+@pytest.mark.parametrize("records_per_trigger", [stream_jobs.PROGRESS_PER_TRIGGER, 50])
+def test_lag_alerts_stream_equals_batch_alerts(spark, small, records_per_trigger):
+    live = stream_jobs.lag_alerts_stream(spark, small, records_per_trigger)
     batch = jobs.lag_alerts(spark, small)
     assert sorted(live.collect()) == sorted(batch.select(*live.columns).collect())
