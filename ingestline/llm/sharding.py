@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 from ingestline.plans.workspace import shared_folder
 
 SHARDS = 8
+#: Propagation ends when no group gains by moving, or after this many passes.
 PASSES = 10
 BUCKET_ROWS = 20_000
 #: A group is large, and may be cut, if it has more than this part of a shard's rows.

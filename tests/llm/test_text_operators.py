@@ -6,10 +6,12 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from ingestline.llm import exact_copies
 from ingestline.llm.benchmark_overlap import find_overlap
 from ingestline.llm.byte_bpe import Tokenizer
-from ingestline.llm.exact_copies import drop_exact_copies, find_exact_copies
+from ingestline.llm.exact_copies import drop_exact_copies, find_exact_copies, text_digest
 from ingestline.llm.language import drop_unidentified, identify_language
 from ingestline.llm.near_copies import find_near_copies, link_sets
 from ingestline.llm.page_text import main_text
@@ -33,13 +35,38 @@ def test_exact_copies_keep_the_largest_id(docs):
 
 
 def test_equal_digests_of_different_texts_are_told_apart(docs):
-    from pyspark.sql import functions as F
     got = find_exact_copies(docs, digest=lambda text: F.unhex(F.lit("00"))).collect()
     assert {r.doc_id for r in got if r.kept} == {2, 3, 4, 6, 7, 8}
 
 
+@pytest.mark.parametrize("digest", [text_digest, lambda text: F.unhex(F.lit("00"))])
+def test_later_deliveries_are_compared_with_earlier_ones(spark, tmp_path, digest):
+    def deliver(name, rows):
+        found = find_exact_copies(spark.createDataFrame(rows, "doc_id long, text string"), state=f"{tmp_path}/state", delivery=name, digest=digest)
+        return sorted(tuple(row)[:4] for row in found.collect())
+
+    assert deliver("monday", [(1, "a"), (2, "a"), (9, "b")]) == [(1, 2, 2, False), (2, 2, 2, True), (9, 9, 1, True)]
+    for _ in range(2):  # a repeated call counts once
+        assert deliver("tuesday", [(3, "a"), (4, "b"), (5, None), (5, None)]) == [(3, 3, 3, True), (4, 9, 2, False), (5, 5, 2, True), (5, 5, 2, True)]
+    assert deliver("wednesday", []) == []
+    assert deliver("thursday", [(6, "a"), (7, "c")]) == [(6, 6, 4, True), (7, 7, 1, True)]
+
+
+def test_a_delivery_that_failed_is_not_counted(spark, tmp_path, monkeypatch):
+    docs = spark.createDataFrame([(1, "a"), (2, "a")], "doc_id long, text string")
+
+    def fails(*_):
+        raise OSError("made-up fault")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(exact_copies, "commit_version", fails)
+        with pytest.raises(OSError):
+            find_exact_copies(docs, state=f"{tmp_path}/state", delivery="monday")
+    found = find_exact_copies(docs, state=f"{tmp_path}/state", delivery="monday").collect()
+    assert sorted((row.doc_id, row.keep_id, row.group_size) for row in found) == [(1, 2, 2), (2, 2, 2)]
+
+
 def test_clashing_columns_and_repeated_rows_survive_deduplication(docs):
-    from pyspark.sql import functions as F
     rows = docs.union(docs).withColumn("digest", F.lit("mine"))
     got = drop_exact_copies(rows)
     assert got.columns == rows.columns and sorted(r.doc_id for r in got.collect()) == [2, 3, 4, 6, 7, 8]
