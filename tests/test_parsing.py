@@ -117,3 +117,10 @@ def test_parse_runs_the_json_parser_once(spark):
     plan = prepared.filter("route = 'on_time'")._jdf.queryExecution().executedPlan().toString()
     assert plan.count("from_json") == 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_rows_that_are_filtered_by_their_fields_are_parsed_once(spark):
+    rows = parsing.prepare_events(records(spark, [event()])).where("route = 'on_time' and value < 0")
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert [plan.count(step) for step in ("from_json(", "lengthOfJsonArray(", " as timestamp)")] == [1, 1, 1]
+    assert rows.count() == 1
