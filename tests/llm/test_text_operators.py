@@ -66,6 +66,20 @@ def test_a_delivery_that_failed_is_not_counted(spark, tmp_path, monkeypatch):
     assert sorted((row.doc_id, row.keep_id, row.group_size) for row in found) == [(1, 2, 2), (2, 2, 2)]
 
 
+def test_state_on_disk_is_closed_after_each_task(spark, docs, tmp_path, monkeypatch):
+    queries, start = [], exact_copies._with_disk_state
+
+    def noted(*args):
+        queries.append(start(*args))
+        return queries[-1]
+
+    monkeypatch.setattr(exact_copies, "_with_disk_state", noted)
+    find_exact_copies(docs, state=str(tmp_path)).collect()
+    state, run = spark._jvm.org.apache.spark.sql.execution.streaming.state, spark._jvm.java.util.UUID.fromString(str(queries[0].runId))
+    stores = [state.StateStoreId(f"file:{tmp_path}/state/state", 0, partition, "default") for partition in range(8)]
+    assert not any(state.StateStore.isLoaded(state.StateStoreProviderId(store, run)) for store in stores)
+
+
 def test_clashing_columns_and_repeated_rows_survive_deduplication(docs):
     rows = docs.union(docs).withColumn("digest", F.lit("mine"))
     got = drop_exact_copies(rows)
