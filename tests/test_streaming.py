@@ -178,6 +178,18 @@ def _trace_log(spark, root, batches):
     return frame
 
 
+def test_rows_of_a_segment_log_are_worked_out_once(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def noted(number):
+        seen.add(1)
+        return number
+
+    write_segment_log(spark.range(100).select((F.col("id") % 3).alias(SEGMENT), noted("id").alias("number")), f"{tmp_path}/log")
+    assert seen.value == 100 and spark.read.parquet(f"{tmp_path}/log").distinct().count() == 100
+
+
 def test_stream_aggregate_matches_the_watermark_model_and_restarts_cleanly(spark):
     batches = [[5, 50], [100], [10], [20, 65], [150], [200], [201]]
     root = run_folder(spark, "trace")
