@@ -150,6 +150,18 @@ def test_intake_cap_laws(spark, small):
     assert backwards.count() == 0
 
 
+def test_a_capped_topic_is_read_by_several_streams_at_once(spark, tmp_path, monkeypatch):
+    rows = [event(value=n) for n in range(200)]  # made up, all in one topic partition
+    records(spark, rows, [at(n) for n in range(200)]).write.parquet(f"{tmp_path}/event_messages.parquet")
+    streams = []
+    monkeypatch.setattr(stream_jobs, "await_queries", lambda queries: (streams.extend(queries), await_queries(queries)))
+    read = sorted((r.offset, r.batch_id) for r in stream_jobs.stream_rate_limited(spark, str(tmp_path), cap=10).collect())
+    batches = [batch for _, batch in read]
+    assert len(streams) > 4
+    assert [offset for offset, _ in read] == list(range(200)) and batches == sorted(batches)
+    assert set(batches) == set(range(batches[-1] + 1)) and max(map(batches.count, set(batches))) <= 10
+
+
 def test_keys_are_streamed_in_order_however_they_were_stored(spark, tmp_path):
     rows = spark.range(300).select((F.col("id") % 3).alias("key"), (-F.col("id")).alias("at")).orderBy(F.xxhash64("id"))
     write_in_order(rows, f"{tmp_path}/laid", ["key"], ["at"], 20)
