@@ -20,13 +20,16 @@ LEAST_SHARED = 2
 BLOCK_PRODUCTS = 1000
 #: Few products still make enough pairs of blocks to keep many tasks busy.
 LEAST_BLOCKS = 32
+#: A list holds one number for each product: its slot, and in this many lower bits how many users it has.
+USER_BITS = 40
 PARTNERS = "block int, slot int, related_block int, related_slot int, shared_users long, similarity double"
 
 
 def _lists(column: pa.ListArray, users: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All slots of a column of lists and where each list begins; notes how many users each slot has."""
-    slots, counts = (part.to_numpy() for part in column.flatten().flatten())
-    users[slots] = counts
+    products = column.flatten().to_numpy()
+    slots = products >> USER_BITS
+    users[slots] = products & ((1 << USER_BITS) - 1)
     begins = column.offsets.to_numpy()
     return slots, begins - begins[0]
 
@@ -62,6 +65,16 @@ def _best_partners(width: int, most: int, least: int):
     return best
 
 
+def product_lists(dealings: DataFrame, products: DataFrame) -> DataFrame:
+    """Each user's products by block, in the order of their slots.
+
+    A user of very many products has each list in a pair with every other, all in one task, so a product takes eight bytes and no more.
+    """
+    packed = F.shiftleft(F.col("slot").cast("long"), USER_BITS) + F.col("users")
+    return (dealings.join(products, "product_id").repartition("user_id").groupBy("user_id", "block")
+            .agg(F.sort_array(F.collect_list(packed)).alias("products")))
+
+
 def related_products(events: DataFrame, folder: str, *, most: int = MOST_RELATED, least_shared: int = LEAST_SHARED,
                      block_products: int = BLOCK_PRODUCTS, least_blocks: int = LEAST_BLOCKS) -> DataFrame:
     """For each product up to ``most`` others that at least ``least_shared`` (one or more) of its users deal with too.
@@ -83,8 +96,7 @@ def related_products(events: DataFrame, folder: str, *, most: int = MOST_RELATED
     width = (products.agg(F.max("slot")).first()[0] or 0) + 1
 
     # Dealt by user once, for the lists and for their pairs.
-    lists = (dealings.join(products, "product_id").repartition("user_id").groupBy("user_id", "block")
-             .agg(F.sort_array(F.collect_list(F.struct("slot", "users"))).alias("products")))
+    lists = product_lists(dealings, products)
     left = lists.select("user_id", F.col("block").alias("one"), F.col("products").alias("left"))
     right = lists.select("user_id", F.col("block").alias("two"), F.col("products").alias("right"))
     pairs = (left.join(right, "user_id").where("one < two or (one = two and size(left) > 1)")

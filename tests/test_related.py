@@ -7,7 +7,7 @@ from itertools import permutations
 
 import pytest
 
-from ingestline.operators.related import related_products
+from ingestline.operators.related import USER_BITS, product_lists, related_products
 
 DEALINGS = "user_id string, product_id string, event string"
 
@@ -40,3 +40,11 @@ def test_equals_a_comparison_of_all_products(spark, tmp_path, most, least, block
 
 def test_no_events_have_no_related_products(spark, tmp_path):
     assert related_products(spark.createDataFrame([], DEALINGS), f"{tmp_path}/steps").isEmpty()
+
+
+def test_a_product_takes_one_number_in_a_list(spark):
+    dealings = spark.createDataFrame([("u", "a"), ("u", "b"), ("v", "b")], "user_id string, product_id string")
+    products = spark.createDataFrame([("a", 0, 0, 1), ("b", 0, 1, 2)], "product_id string, block int, slot int, users long")
+    lists = product_lists(dealings, products)
+    assert dict(lists.dtypes)["products"] == "array<bigint>"
+    assert {r.user_id: r.products for r in lists.collect()} == {"u": [1, (1 << USER_BITS) + 2], "v": [(1 << USER_BITS) + 2]}
