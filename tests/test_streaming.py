@@ -162,6 +162,17 @@ def test_a_capped_topic_is_read_by_several_streams_at_once(spark, tmp_path, monk
     assert set(batches) == set(range(batches[-1] + 1)) and max(map(batches.count, set(batches))) <= 10
 
 
+def test_capped_aggregates_side_by_side_equal_one_stream(spark, small, monkeypatch):
+    streams = []
+    monkeypatch.setattr(stream_jobs, "drain", lambda queries: (streams.extend(queries), drain(queries)))
+    got = stream_jobs.stream_windowed_metrics_rate_limited(spark, small, cap=40)
+    capped = offset_cap_segments(jobs.topic_records(spark, small), 40)
+    rows = prepare_events(capped, (SEGMENT,)).filter("route = 'on_time'")
+    want = watermark_replay.closed_windows(rows, SEGMENT)
+    assert len(streams) > 4 and want.agg(F.sum("event_count")).first()[0] < rows.count()
+    assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
+
+
 def test_keys_are_streamed_in_order_however_they_were_stored(spark, tmp_path):
     rows = spark.range(300).select((F.col("id") % 3).alias("key"), (-F.col("id")).alias("at")).orderBy(F.xxhash64("id"))
     write_in_order(rows, f"{tmp_path}/laid", ["key"], ["at"], 20)
