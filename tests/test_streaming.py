@@ -15,7 +15,7 @@ from ingestline.plans.workspace import run_folder
 from ingestline.sources.ordered_files import write_in_order
 from ingestline.sources.replay import SEGMENT, Replay, offset_cap_segments, write_segment_log
 from ingestline.sources.topic_table import RECORD_SCHEMA, stream_parquet
-from ingestline.streaming.aggregate import read_open_windows
+from ingestline.streaming.aggregate import CHECKPOINT_WRITER, LOCAL_CHECKPOINT_WRITER, aggregate_settings, read_open_windows
 from ingestline.streaming.job import (
     JobFolders,
     await_queries,
@@ -87,6 +87,15 @@ def test_open_windows_come_from_the_saved_state_and_leave_it_as_it_is(spark, sto
     assert _windows(stream_jobs.read_output(spark, JobFolders(root), "aggregated")) == {(0, 5, 2, 2.5)}
 
 
+def test_local_checkpoints_are_written_without_processes_unless_the_session_names_a_writer(spark, tmp_path):
+    with aggregate_settings(spark, 1, str(tmp_path)):
+        assert spark.conf.get(CHECKPOINT_WRITER) == LOCAL_CHECKPOINT_WRITER
+        spark.conf.set(CHECKPOINT_WRITER, "own.Writer")  # made up
+        with aggregate_settings(spark, 1, str(tmp_path)):
+            assert spark.conf.get(CHECKPOINT_WRITER) == "own.Writer"
+    assert spark.conf.get(CHECKPOINT_WRITER, None) is None
+
+
 def test_job_starts_at_the_given_offsets(spark, stored_topic):
     folders = stream_jobs.run_topic_job(spark, stored_topic, outputs=(), starting_offsets='{"events": {"0": 5}}')
     assert {r.offset for r in spark.read.parquet(folders.landing).collect()} == {5, 6, 7}
