@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql import types as T
 
-from ingestline.llm.words import LETTERS, binary_texts, hash_words, small_batches
+from ingestline.llm.words import LETTERS, binary_texts, hash_words, release_memory, small_batches
 
 WINDOW_WORDS = 13
 COVERAGE_PERCENT = 5
@@ -201,6 +201,7 @@ def find_overlap(docs: DataFrame, items: DataFrame, *, item_id: str = "item_id",
                     field = batch.schema.field(at)
                     batch = batch.set_column(at, field, pa.array(values, field.type))
                 yield batch
+                release_memory()
 
         out = out.mapInArrow(scan, schema)
     hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span[1] - span[0])

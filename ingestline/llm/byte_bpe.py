@@ -20,6 +20,8 @@ import regex
 import xxhash
 from pyspark.sql import Column, functions as F
 
+from ingestline.llm.words import release_memory
+
 #: The published split pattern of the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -188,6 +190,7 @@ class Tokenizer:
             for texts in batches:
                 for at in range(0, len(texts), SLICE_ROWS):
                     yield pa.array([codec.encode(text.as_py() or "") for text in texts[at : at + SLICE_ROWS]], pa.binary())
+                release_memory()
 
         return encode(text)
 
@@ -201,5 +204,6 @@ class Tokenizer:
             for ids in batches:
                 for at in range(0, len(ids), SLICE_ROWS):
                     yield pa.array([codec.decode(value.as_py() or b"") for value in ids[at : at + SLICE_ROWS]], pa.binary())
+                release_memory()
 
         return decode(ids)

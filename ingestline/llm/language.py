@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from ingestline.llm.words import LETTERS, binary_texts
+from ingestline.llm.words import LETTERS, binary_texts, release_memory
 from ingestline.plans.workspace import run_folder
 
 #: The text model is fitted on about this many documents of each declared language, or on all if there are fewer.
@@ -91,6 +91,7 @@ def _scorer(model, size: int):
                 continue
             total = sum(table[bins[i : i + (1 << 20)]].sum(axis=0, dtype=np.float64) for i in range(0, len(bins), 1 << 20))
             out.append((total - total.max()) * min(TRIGRAM_WEIGHT, TRIGRAM_LIMIT / len(bins)))
+        release_memory()
         return pa.array(out, pa.list_(pa.float64()))
 
     return score

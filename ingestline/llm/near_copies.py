@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from ingestline.llm.components import connected_components
-from ingestline.llm.words import FOLDED, binary_texts, hash_runs, hash_words, mix
+from ingestline.llm.words import FOLDED, binary_texts, hash_runs, hash_words, mix, release_memory
 from ingestline.plans.workspace import run_folder
 
 SHINGLE_WORDS = 5
@@ -58,7 +58,7 @@ def _sketch(texts: pa.Array) -> pa.Array:
     values, at = binary_texts(texts), 0
     while at < len(values):
         stop, size = at + 1, len(values[at] or b"")
-        while stop < len(values) and size < 4 << 20:
+        while stop < len(values) and size < 1 << 20:
             size += len(values[stop] or b"")
             stop += 1
         sets = shingle_sets(values[at:stop])
@@ -68,6 +68,7 @@ def _sketch(texts: pa.Array) -> pa.Array:
         found = iter(_band_hashes(full).view(np.int64) if full else ())
         bands += [next(found) if len(s) else None for s in sets]
         at = stop
+    release_memory()
     return pa.StructArray.from_arrays(
         [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
         names=["n_shingles", "digest", "bands"])

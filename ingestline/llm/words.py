@@ -1,7 +1,7 @@
 """Vectorised word hashing for whole documents.
 
 A word is a maximal run of bytes that a ``WordRule`` keeps.  Documents of an
-Arrow batch are hashed together with numpy, a few megabytes at a time, so the
+Arrow batch are hashed together with numpy, a quarter of a megabyte at a time, so the
 cost per word stays far below a Python loop and memory stays bounded.
 """
 
@@ -16,7 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SPACE = 0x20
-CHUNK_BYTES = 1 << 21
+#: Text that is hashed at a time.  Hashing needs many times this in working memory, which a worker tends to keep.
+CHUNK_BYTES = 1 << 18
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _UNBASE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -114,6 +115,11 @@ def binary_texts(column: pa.ChunkedArray | pa.Array) -> list[bytes | None]:
     return column.cast(pa.large_binary()).to_pylist()
 
 
+def release_memory() -> None:
+    """Give back what Arrow has freed; a worker would hold it while it waits for its next task."""
+    pa.default_memory_pool().release_unused()
+
+
 def small_batches(batches: Iterable[pa.RecordBatch], text: str, limit: int = 16 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the texts of one batch hold about ``limit`` bytes, one row at least."""
     for batch in batches:

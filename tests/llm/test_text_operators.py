@@ -3,6 +3,7 @@
 import itertools
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -19,6 +20,7 @@ from ingestline.llm.quotations import build_conversations
 from ingestline.llm.repeats import remove_repeats
 from ingestline.llm.sharding import assign_shards
 from ingestline.llm.warc import parse_record, read_archives, write_archives
+from ingestline.llm.words import PLAIN, hash_words
 
 LONG = " ".join(f"word{i}" for i in range(60))
 TEXTS = [(1, LONG), (2, LONG), (3, LONG + " more"), (4, "Hi there"), (5, ""), (6, None), (7, "other words " + LONG[: len(LONG) // 2]), (8, "  \t ")]
@@ -29,6 +31,17 @@ def docs(spark):
     return spark.createDataFrame(TEXTS, "doc_id long, text string")
 
 
+def test_hashing_a_long_text_needs_little_memory_besides_it():
+    text = (b"x" * 99 + b" ") * 50_000
+    tracemalloc.start()
+    try:
+        words, _ = hash_words([text], PLAIN)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(words) == 50_000 and peak < 6 * len(text)
+
+
 def test_exact_copies_keep_the_largest_id(docs):
     got = {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in find_exact_copies(docs).collect()}
     assert got[1] == (2, 2, False) and got[2] == (2, 2, True) and got[5] == (6, 2, False) and got[3] == (3, 1, True)
