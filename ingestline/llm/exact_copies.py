Leave texts that cannot clash out of the shuffle of op6_exact_dedup

Symptom: op6_exact_dedup sent nearly every full text over the network once, more than it had read, though few texts have copies.
Evidence: 563 of the 603 MB shuffled over 0.51 GB of documents were texts, sent to confirm that equal digests mean equal bytes. A digest that only one row has needs no such check.
Fix: Only texts whose digest several rows share are compared. Spark drops the others before the shuffle, with its own Bloom filter of at most 8 MB or, while the shared digests are few, with a broadcast that its size limit allows. Texts are still compared on their full bytes.
Effect: at 0.6 GB of input CPU 298 -> 268 s, shuffle 0.74 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.28 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 136 -> 104 MB; at 6 GB of input CPU 608 -> 573 s, shuffle 7.44 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 12.50 -> 12.76 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 239 -> 138 MB; with hot keys, at 0.6 GB of input CPU 245 -> 241 s, shuffle 0.23 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.40 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 118 -> 118 MB.

@@ -4,8 +4,9 @@ The digests of all texts stream into a running aggregate that never expires.  It
 RocksDB on the executors' disks and in the checkpoint, holds for each digest the id of the row that
 stays, which also locates the content, and the number of rows.  Each micro-batch is combined
 before the shuffle, so a text that fills a third of all rows sends one row per task.
-Equal digests are then confirmed on the full bytes.  A state folder that is kept lets later deliveries
-be compared with all earlier ones without reading their documents again.
+Equal digests are then confirmed on the full bytes; a text whose digest no other row has is left out
+before that shuffle.  A state folder that is kept lets later deliveries be compared with all earlier
+ones without reading their documents again.
 """
 
 from __future__ import annotations
@@ -30,18 +31,34 @@ def text_digest(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
-def _with_disk_state(spark: SparkSession, start):
-    """Start a query whose state lives on disk, whatever the session's own store is."""
-    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
-    for name, value in STATE_SETTINGS.items():
+def _with_settings(spark: SparkSession, settings: dict[str, str], run):
+    """Run with these session settings, and put the session's own back."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
         spark.conf.set(name, value)
     try:
-        return start()
+        return run()
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+def _with_disk_state(spark: SparkSession, start):
+    """Start a query whose state lives on disk, whatever the session's own store is."""
+    return _with_settings(spark, STATE_SETTINGS, start)
+
+
+def _filter_before_shuffle(keys: int) -> dict[str, str]:
+    """Settings that let Spark drop rows before a join's shuffle, with a Bloom filter of the other side's ``keys``.
+
+    By default Spark does so only for some sizes of the two sides.  The filter has a byte for each key, up to Spark's
+    limit of 8 MB; with more keys it lets more rows through, which the join then drops.
+    """
+    name = "spark.sql.optimizer.runtime.bloomFilter"
+    return {f"{name}.enabled": "true", f"{name}.applicationSideScanSizeThreshold": "0", f"{name}.creationSideThreshold": "1p",
+            f"{name}.expectedNumItems": str(keys), f"{name}.maxNumItems": str(keys), f"{name}.numBits": str(8 * keys)}
+
+
 def find_exact_copies(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", digest=text_digest,
                       state: str | None = None, delivery: str = "all") -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``digest``.
@@ -84,16 +101,20 @@ def find_exact_copies(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "t
                           .option("checkpointLocation", f"{folder}/state").start())
     query.awaitTermination()
     # Every batch repeats the groups it changed; both values only rise.
-    groups = (spark.read.schema(f"digest binary, keep_id {dict(digests.dtypes)['doc_id']}, group_size long, batch int")
-              .parquet(f"{folder}/groups").groupBy("digest").agg(F.max("keep_id").alias("keep_id"), F.max("group_size").alias("group_size")))
+    saved = spark.read.schema(f"digest binary, keep_id {dict(digests.dtypes)['doc_id']}, group_size long, batch int").parquet(f"{folder}/groups")
+    groups = saved.groupBy("digest").agg(F.max("keep_id").alias("keep_id"), F.max("group_size").alias("group_size"))
     here = digests.where(F.col("attempt") == attempt).drop("attempt")
     found = here.join(groups, "digest")
 
     if state:
         contents = (spark.read.parquet(f"{folder}/contents").where(arrived).join(here, "digest", "left_semi")
                     .groupBy("digest", "text").agg(F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size")))
-    clashes = contents.groupBy("digest").agg(F.count("*").alias("texts")).where("texts > 1").select("digest")
-    if not clashes.isEmpty():
+    # Different texts can clash only where several rows share a digest.
+    shared = saved.where("group_size > 1").select("digest")
+    clashes = (contents.join(shared, "digest", "left_semi")
+               .groupBy("digest").agg(F.count("*").alias("texts")).where("texts > 1").select("digest"))
+    n_shared = shared.count()
+    if n_shared and not _with_settings(spark, _filter_before_shuffle(n_shared), clashes.isEmpty):
         apart = texts.join(clashes, "digest", "left_semi").join(contents, ["digest", "text"]).drop("text")
         found = found.join(clashes, "digest", "left_anti").unionByName(apart)
     return found.select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest")

@@ -3,11 +3,12 @@
 import itertools
 import os
 import random
+import re
 import tracemalloc
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from ingestline.llm import exact_copies
 from ingestline.llm.benchmark_overlap import find_overlap
@@ -52,6 +53,29 @@ def test_equal_digests_of_different_texts_are_told_apart(docs):
     assert {r.doc_id for r in got if r.kept} == {2, 3, 4, 6, 7, 8}
 
 
+@pytest.mark.parametrize("broadcast, step", [("-1", "might_contain"), ("10m", "BroadcastHashJoin")])
+def test_texts_with_a_digest_of_their_own_are_left_out_before_the_shuffle(spark, monkeypatch, broadcast, step):
+    plans, with_settings = [], exact_copies._with_settings
+
+    def noted(session, settings, run):
+        if isinstance(clashes := getattr(run, "__self__", None), DataFrame):
+            with_settings(session, settings, lambda: plans.append(clashes._jdf.queryExecution().executedPlan().toString()))
+        return with_settings(session, settings, run)
+
+    monkeypatch.setattr(exact_copies, "_with_settings", noted)
+    rows = [(1, "aa"), (2, "aa"), (3, "ab"), (4, "b"), (5, None), (5, None), (None, "aa"), (None, "c"), (6, "d"), (7, "d")]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    try:
+        found = find_exact_copies(spark.createDataFrame(rows, "doc_id long, text string"), digest=lambda text: F.substring(text, 1, 1).cast("binary"))
+        got = {(row.doc_id, bytes(row.digest)): (row.keep_id, row.group_size, row.kept) for row in found.collect()}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert got == {(1, b"a"): (2, 3, False), (2, b"a"): (2, 3, True), (None, b"a"): (2, 3, False), (3, b"a"): (3, 1, True), (4, b"b"): (4, 1, True),
+                   (5, b""): (5, 2, True), (None, b"c"): (None, 1, True), (6, b"d"): (7, 2, False), (7, b"d"): (7, 2, True)}
+    # A plan lists later steps first.
+    assert plans[0].index(step) > re.search(r"hashpartitioning\(digest#\d+, text#\d+", plans[0]).start()
+
+
 @pytest.mark.parametrize("digest", [text_digest, lambda text: F.unhex(F.lit("00"))])
 def test_later_deliveries_are_compared_with_earlier_ones(spark, tmp_path, digest):
     def deliver(name, rows):
